@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators import audit, describe, inventory_checks, routing, storage
+from stocktake.operators import ddl as _ddl
+from stocktake.operators import lineage as _lineage
+from stocktake.session import cut_lineage as _cut
 from stocktake.sources.tables import read_table
 
 DEFAULT_OWNER = "data_platform_admins"
@@ -248,3 +251,86 @@ def empty_external_locations(spark, base):
 
 def approx_file_size_quantiles(spark, base):
     return storage.approx_file_size_quantiles(_t(spark, base, "location_files"))
+
+
+# ---- definitions ---------------------------------------------------------
+
+
+
+def normalize_view_ddl(spark, base):
+    return _ddl.normalize_view_ddl(_t(spark, base, "object_ddl"))
+
+
+def view_dependencies(spark, base):
+    return _ddl.view_dependencies(_t(spark, base, "object_ddl"))
+
+
+def rewrite_view_refs(spark, base):
+    return _ddl.rewrite_view_refs(_t(spark, base, "object_ddl"), _t(spark, base, "table_mappings"))
+
+
+def plan_views(spark, base):
+    return _ddl.plan_views(_t(spark, base, "object_ddl"), _t(spark, base, "table_mappings"))
+
+
+def view_column_lists(spark, base):
+    return _ddl.view_column_lists(_t(spark, base, "object_ddl"))
+
+
+def retarget_table_ddl(spark, base):
+    return _ddl.retarget_table_ddl(_t(spark, base, "object_ddl"), _t(spark, base, "table_mappings"))
+
+
+# ---- view graph ----------------------------------------------------------
+
+def view_edges(spark, base):
+    """View dependency edges, materialised once for the graph rounds."""
+    return _cut(_ddl.view_dependencies(_t(spark, base, "object_ddl")))
+
+
+def _views(spark, base):
+    return _lineage.inventory_views(_t(spark, base, "table_mappings"))
+
+
+def view_levels(spark, base):
+    return _lineage.view_levels(_views(spark, base), view_edges(spark, base))
+
+
+def view_cycles(spark, base):
+    return _lineage.view_cycles(_views(spark, base), view_edges(spark, base))
+
+
+def blocked_views(spark, base):
+    return _lineage.blocked_views(_views(spark, base), view_edges(spark, base))
+
+
+def views_in_scope(spark, base):
+    return _lineage.views_in_scope(_views(spark, base), view_edges(spark, base))
+
+
+def view_targets(spark, base):
+    return _lineage.view_targets(_t(spark, base, "table_mappings"))
+
+
+def view_lineage_closure(spark, base):
+    return _lineage.view_lineage_closure(view_edges(spark, base))
+
+
+def downstream_impact(spark, base):
+    return _lineage.downstream_impact(view_edges(spark, base))
+
+
+def views_blocked_by_failures(spark, base, batch_id: int | None = None):
+    log = _t(spark, base, "migration_log")
+    if batch_id is None:
+        batch_id = _scalar(log.where(F.col("status") == "ERROR"), F.max("batch_id"))
+    return _lineage.views_blocked_by_failures(log, view_edges(spark, base), batch_id)
+
+
+def dangling_view_refs(spark, base):
+    return _lineage.dangling_view_refs(view_edges(spark, base), _t(spark, base, "listed_objects"),
+                                       _t(spark, base, "table_mappings"))
+
+
+def cross_catalog_view_refs(spark, base):
+    return _lineage.cross_catalog_view_refs(view_edges(spark, base), _t(spark, base, "table_mappings"))
