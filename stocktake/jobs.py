@@ -16,6 +16,15 @@ from stocktake.operators import audit, describe, inventory_checks, routing, stor
 from stocktake.operators import ddl as _ddl
 from stocktake.operators import lineage as _lineage
 from stocktake.session import cut_lineage as _cut
+from stocktake.plans import actions as _actions
+from stocktake.plans import adoption as _adoption
+from stocktake.plans import progress as _progress
+from stocktake import pipeline as _pipeline
+from stocktake.sources import inventory as _inventory
+from stocktake.plans import status_table as _status
+from stocktake.session import scratch_path as _scratch
+from stocktake.streaming import jobs as _streams
+from stocktake.sources.tables import table_path as _path
 from stocktake.sources.tables import read_table
 
 DEFAULT_OWNER = "data_platform_admins"
@@ -334,3 +343,106 @@ def dangling_view_refs(spark, base):
 
 def cross_catalog_view_refs(spark, base):
     return _lineage.cross_catalog_view_refs(view_edges(spark, base), _t(spark, base, "table_mappings"))
+
+
+# ---- plans and progress ---------------------------------------------------
+
+
+
+def load_inventory(spark, base, query: str = "SELECT * FROM table_mappings"):
+    _t(spark, base, "table_mappings").createOrReplaceTempView("table_mappings")
+    return _inventory.load_inventory(spark, query)
+
+
+def plan_external(spark, base, dry_run: bool = True):
+    return _actions.plan_external(_t(spark, base, "table_mappings"), dry_run)
+
+
+def plan_managed(spark, base, cloneable=("delta",)):
+    return _actions.plan_managed(_t(spark, base, "table_mappings"), cloneable)
+
+
+def log_rows(spark, base, batch_id: int | None = None, execution_time=DEFAULT_EXECUTION_TIME):
+    if batch_id is None:
+        batch_id = audit.next_batch_id(_t(spark, base, "migration_log")).first()[0]
+    return _actions.log_rows(_t(spark, base, "table_mappings"), _t(spark, base, "sync_results"),
+                             batch_id, execution_time)
+
+
+def migration_plan(spark, base, cloneable=("delta",)):
+    return _pipeline.migration_plan(_t(spark, base, "table_mappings"), _t(spark, base, "object_ddl"), cloneable)
+
+
+def adopt_external_table(spark, base, dry_run: bool = True):
+    return _adoption.adoption_plan(_t(spark, base, "table_mappings"), _t(spark, base, "location_files"), dry_run)
+
+
+def resume_interrupted_batch(spark, base, batch_id: int | None = None):
+    if batch_id is None:
+        batch_id = latest_batch(spark, base, real_only=True)
+    return _progress.resume_interrupted_batch(_t(spark, base, "table_mappings"), _t(spark, base, "migration_log"),
+                                              batch_id)
+
+
+def retry_worklist(spark, base):
+    return _progress.retry_worklist(_t(spark, base, "table_mappings"), _t(spark, base, "migration_log"))
+
+
+def progress_by_database(spark, base):
+    return _progress.progress_by_database(_t(spark, base, "table_mappings"), _t(spark, base, "migration_log"))
+
+
+# ---- status table and streams --------------------------------------------
+
+
+
+def status_merge(spark, base, table: str | None = None, b1: int | None = None, b2: int | None = None):
+    """Build the status table up to ``b1``, then merge batches up to ``b2`` into it."""
+    log = _t(spark, base, "migration_log")
+    if b2 is None:
+        b2 = _scalar(log, F.max("batch_id"))
+    if b1 is None:
+        b1 = b2 // 2
+    if table is None:
+        loc = _scratch(spark, "status")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS stocktake_status LOCATION '{loc}'")
+        table = f"stocktake_status.migration_status_{abs(hash(loc)) % 10**8}"
+    _status.status_merge(spark, log, table, b1)
+    return _status.status_merge(spark, log, table, b2)
+
+
+def _stream_source(base: str, name: str) -> str:
+    """The table's files as a pattern a file stream can list (a single file is not a folder)."""
+    p = _path(base, name)
+    return p[:-1] + "[" + p[-1] + "]"
+
+
+def _run_stream(spark, result, name):
+    out = _scratch(spark, name)
+    return _streams.run_to_sink(result, out + "/result", out + "/checkpoint", is_path=True)
+
+
+def stream_batch_status_counts(spark, base):
+    log = _streams.read_stream(spark, _stream_source(base, "migration_log"), "migration_log")
+    return _run_stream(spark, _streams.batch_status_counts(log), "batch-status-counts")
+
+
+def stream_latest_status(spark, base):
+    log = _streams.read_stream(spark, _stream_source(base, "migration_log"), "migration_log")
+    return _run_stream(spark, _streams.latest_status_state(log), "latest-status")
+
+
+def stream_latest_sync_reply(spark, base):
+    replies = _streams.read_stream(spark, _stream_source(base, "sync_results"), "sync_results")
+    return _run_stream(spark, _streams.latest_sync_reply(replies), "latest-sync-reply")
+
+
+def stream_daily_throughput(spark, base):
+    log = _streams.read_stream(spark, _stream_source(base, "migration_log"), "migration_log")
+    return _run_stream(spark, _streams.daily_throughput(log), "daily-throughput")
+
+
+def stream_scan_inventory(spark, base):
+    rows = _streams.read_stream(spark, _stream_source(base, "describe_rows"), "describe_rows")
+    errors = _streams.read_stream(spark, _stream_source(base, "describe_errors"), "describe_errors")
+    return _run_stream(spark, _streams.scan_inventory(rows, errors), "scan-inventory")

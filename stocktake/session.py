@@ -51,3 +51,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
                 "checkpoint folder")
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder, for job state and results."""
+    import uuid
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+    return f"{folder.rstrip('/')}/stocktake-{name}-{uuid.uuid4().hex}"

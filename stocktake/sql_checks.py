@@ -5,7 +5,10 @@ names and uses the same default parameters as the job.  They are written for
 DuckDB so that the check runs on a second engine.
 """
 
-from stocktake.operators import audit, describe, inventory_checks, routing, storage
+from stocktake.operators import audit, ddl, describe, inventory_checks, lineage, routing, storage
+from stocktake.plans import actions, progress
+from stocktake.sources import inventory
+from stocktake.streaming import jobs as streams
 
 ORACLES = {
     "invalid_targets": routing.INVALID_TARGETS_SQL,
@@ -44,4 +47,19 @@ ORACLES = {
     "compaction_candidates": storage.COMPACTION_CANDIDATES_SQL,
     "storage_summary": storage.STORAGE_SUMMARY_SQL,
     "empty_external_locations": storage.EMPTY_EXTERNAL_LOCATIONS_SQL,
+    "retarget_table_ddl": ddl.RETARGET_TABLE_DDL_SQL,
+    "view_targets": lineage.VIEW_TARGETS_SQL,
+    "plan_external": actions.PLAN_EXTERNAL_SQL,
+    "plan_managed": actions.PLAN_MANAGED_SQL,
+    "log_rows": actions.LOG_ROWS_SQL,
+    "resume_interrupted_batch": progress.RESUME_INTERRUPTED_BATCH_SQL,
+    "retry_worklist": progress.RETRY_WORKLIST_SQL,
+    "progress_by_database": progress.PROGRESS_BY_DATABASE_SQL,
+    "load_inventory": inventory.LOAD_INVENTORY_SQL,
+    "status_merge": audit.LATEST_STATUS_SQL,
+    "stream_batch_status_counts": streams.BATCH_STATUS_COUNTS_SQL,
+    "stream_latest_status": audit.LATEST_STATUS_SQL,
+    "stream_latest_sync_reply": streams.LATEST_SYNC_REPLY_SQL,
+    "stream_daily_throughput": streams.DAILY_THROUGHPUT_SQL,
+    "stream_scan_inventory": streams.SCAN_INVENTORY_SQL,
 }
