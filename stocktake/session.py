@@ -35,28 +35,39 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registered with the SparkContext.
+
+    On a cluster it must be shared storage named by ``spark.checkpoint.dir``.
+    Only a local-mode session without the setting gets a folder of its own,
+    since there every task runs on this machine.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+        import tempfile
+        folder = tempfile.mkdtemp(prefix="stocktake-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
     Iterative jobs (graph rounds) call this every round so that plans stay
-    small and a lost executor only recomputes the latest round.  The folder
-    must be shared storage named by ``spark.checkpoint.dir``.
+    small and a lost executor only recomputes the latest round.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; iterative jobs need a shared "
-                "checkpoint folder")
-        spark.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared checkpoint folder, for job state and results."""
     import uuid
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+    folder = ensure_checkpoint_dir(spark)
     return f"{folder.rstrip('/')}/stocktake-{name}-{uuid.uuid4().hex}"
