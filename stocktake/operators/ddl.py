@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions import routes
 from stocktake.functions.names import drop_first_part, join_parts, quote_part, quoted_name, trim_lower
-from stocktake.session import cut_lineage
+from pyspark import StorageLevel
 from stocktake.functions.sql_text import (annotate, cte_definitions, name_parts, reference_tokens,
                                           shadowed_by_cte, significant, tokenize)
 
@@ -50,8 +50,10 @@ def _references(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``full_name``, ``namespace`` and ``ddl``.
     """
-    t = cut_lineage(annotate(tokenize(texts, "ddl", KEYS), KEYS))
-    s = cut_lineage(significant(t, KEYS))
+    # Both token tables feed several branches below; keeping them cached
+    # avoids re-tokenising, and a lost block is rebuilt from one text read.
+    t = annotate(tokenize(texts, "ddl", KEYS), KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+    s = significant(t, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     parts = name_parts(F.col("tok"))
     refs = (reference_tokens(s).withColumn("parts", parts)
             .withColumn("nparts", F.size("parts"))

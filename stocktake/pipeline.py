@@ -113,12 +113,17 @@ def _run_commands(spark: SparkSession, plan: DataFrame, action: str, run) -> lis
     out = []
     ordered = plan.where(F.col("action") == action).orderBy(F.col("level").asc_nulls_last(), "source_table")
     for r in ordered.toLocalIterator():
+        command = r.command
         try:
-            status, description = run(r)
+            result = run(r)
+            if len(result) == 3:
+                command, status, description = result
+            else:
+                status, description = result
         except Exception as exc:
             status, description = "ERROR", _error_text(exc)
         out.append((r.source_table, r.target_table, r.table_location, r.table_type, r.table_provider,
-                    r.command, status, description))
+                    command, status, description))
     return out
 
 
@@ -167,9 +172,14 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
         if replies is not None:
             adopted = log_rows(inventory, replies, batch_id, execution_time)
         else:
-            external += _run_commands(spark, plan, "ADOPT", lambda r: adopt_external_table(
-                spark, physical_name(r.source_table), physical_name(r.target_table), r.table_location,
-                r.table_provider, dry_run=False))
+            def adopt(r):
+                status, description = adopt_external_table(
+                    spark, physical_name(r.source_table), physical_name(r.target_table), r.table_location,
+                    r.table_provider, dry_run=False)
+                return (f"CREATE TABLE {r.target_table} LIKE {r.source_table} LOCATION '{r.table_location}'",
+                        status, f"Table {r.target_table} created")
+
+            external += _run_commands(spark, plan, "ADOPT", adopt)
             adopted = None
 
         def recreate(r):
