@@ -1,8 +1,9 @@
 """Read definition text as a table of tokens, without a parser.
 
 One regular expression splits a definition into string literals, comments,
-whitespace, (dotted, possibly backticked) names and single other characters.
-Joining the tokens in order gives back the text exactly.  ``posexplode`` turns
+(dotted, possibly backticked) names and single other characters, each with
+the whitespace that follows it (``full``); ``tok`` is the token without that
+whitespace.  Joining ``full`` in order gives back the text exactly.  ``posexplode`` turns
 each definition into token rows, and window functions over a definition's
 tokens add what a reference finder needs: parenthesis depth, the enclosing
 parenthesised scope, the previous and next significant token, and the last
@@ -20,17 +21,18 @@ from pyspark.sql import functions as F
 # One name part: a backticked identifier (`` doubles a backtick) or a bare word.
 NAME_PART = r"(?:`[^`]*+(?:``[^`]*+)*+`|[\p{L}\p{N}_$]++)"
 NAME = NAME_PART + r"(?:\." + NAME_PART + r")*+"
-# Alternatives, in order: quoted strings, block and line comments, whitespace,
-# dotted names, any other single character.  Quantifiers are possessive so long
-# literals and comments do not recurse in the regex engine.
+# Alternatives, in order: quoted strings, block and line comments, dotted
+# names, any other single character, each followed by its whitespace; or the
+# whitespace that opens a text.  Quantifiers are possessive so long literals
+# and comments do not recurse in the regex engine.
 TOKEN_PATTERN = (
-    r"(?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+    r"(?s)(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'"
     r'|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
     r"|/\*[^*]*+(?:\*(?!/)[^*]*+)*+\*/"
     r"|--[^\n]*+"
-    r"|\s++"
     r"|" + NAME +
-    r"|."
+    r"|[^\s])\s*+"
+    r"|\s++"
 )
 
 # Keywords that start a clause; a comma continues the FROM clause only while
@@ -42,14 +44,31 @@ CLAUSE_KEYWORDS = ("SELECT", "FROM", "WHERE", "GROUP", "HAVING", "ORDER", "LIMIT
 NOT_RELATIONS = ("LATERAL", "VALUES", "SELECT", "WITH", "TABLE", "UNNEST")
 
 
+def token_partitions(spark) -> int:
+    """Tasks for token tables.
+
+    A definition explodes into hundreds of token rows, so the few rows of
+    text are spread over every core before exploding.  Left alone, adaptive
+    execution would merge the small shuffle of texts into one partition and
+    run all token windows in one task.  An explicit count that differs from
+    the shuffle default keeps this exchange and keeps it from being merged.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = 2 * cores
+    return n + 1 if n == shuffle else n
+
+
 def tokenize(df: DataFrame, text_col: str, keys: list) -> DataFrame:
-    """One row per token: ``keys``, ``pos`` (from 0) and ``tok``."""
+    """One row per token: ``keys``, ``pos`` (from 0), ``full`` and ``tok`` (without trailing whitespace)."""
     toks = F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0)
-    return df.select(*keys, F.posexplode(toks).alias("pos", "tok"))
+    spread = df.repartition(token_partitions(df.sparkSession), *keys)
+    return (spread.select(*keys, F.posexplode(toks).alias("pos", "full"))
+            .withColumn("tok", F.regexp_replace("full", r"\s+\z", "")))
 
 
 def _kind(tok: Column) -> Column:
-    return (F.when(tok.rlike(r"^\s"), "ws")
+    return (F.when(tok == "", "ws")
             .when(tok.startswith("/*") | tok.startswith("--"), "comment")
             .when((F.length(tok) >= 2) & ((tok.startswith("'") & tok.endswith("'"))
                                           | (tok.startswith('"') & tok.endswith('"'))), "str")
@@ -62,7 +81,8 @@ def annotate(toks: DataFrame, keys: list) -> DataFrame:
 
     ``body_pos`` is the first word AS outside quotes, comments and
     parentheses that is followed by whitespace or '('; ``body_off`` is its
-    character offset (from 0) in the text.
+    character offset (from 0) in the text.  ``trail`` is the token's
+    trailing whitespace.
     """
     tok = F.col("tok")
     w = Window.partitionBy(*keys).orderBy("pos")
@@ -74,10 +94,11 @@ def annotate(toks: DataFrame, keys: list) -> DataFrame:
          .withColumn("paren", paren)
          .withColumn("depth_after", F.sum("paren").over(run))
          .withColumn("depth", F.col("depth_after") - F.col("paren"))
-         .withColumn("off", F.coalesce(F.sum(F.length(tok)).over(before), F.lit(0)))
+         .withColumn("off", F.coalesce(F.sum(F.length("full")).over(before), F.lit(0)))
+         .withColumn("trail", F.substring("full", F.length(tok) + 1, 1 << 30))
          .withColumn("next_raw", F.lead(tok).over(w)))
     is_body_as = ((F.col("kind") == "name") & (F.col("up") == "AS") & (F.col("depth") == 0)
-                  & (F.col("next_raw").rlike(r"^\s") | (F.col("next_raw") == "(")))
+                  & ((F.col("trail") != "") | (F.col("next_raw") == "(")))
     whole = Window.partitionBy(*keys)
     first_as = F.min(F.when(is_body_as, F.struct("pos", "off"))).over(whole)
     return (t.withColumn("body_pos", first_as.getField("pos"))

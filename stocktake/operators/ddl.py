@@ -29,48 +29,56 @@ def current_definitions(object_ddl: DataFrame, kind: str = "VIEW") -> DataFrame:
             .select("full_name", F.col("c.namespace").alias("namespace"), F.col("c.ddl").alias("ddl")))
 
 
-def _body_offsets(views: DataFrame) -> DataFrame:
-    t = annotate(tokenize(views, "ddl", KEYS), KEYS)
-    return t.groupBy(*KEYS).agg(F.min("body_off").alias("body_off"))
+class ViewText:
+    """Token tables of the current view definitions, built once and shared by the jobs.
+
+    ``tokens`` has every token with depth and body position; ``sig`` the
+    significant ones with scope and clause context; ``refs`` the relation
+    references of each body as ``key`` = 'db.name'.  The token tables are
+    cached: several jobs read them, and a lost block is rebuilt from one
+    read of the definitions.
+    """
+
+    def __init__(self, object_ddl: DataFrame):
+        self.views = current_definitions(object_ddl)
+        self.tokens = annotate(tokenize(self.views, "ddl", KEYS), KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+        self.sig = significant(self.tokens, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+        self.refs = _references(self.views, self.sig)
+
 
+def view_text(object_ddl: DataFrame, text: ViewText | None = None) -> ViewText:
+    return text if text is not None else ViewText(object_ddl)
 
-def normalize_view_ddl(object_ddl: DataFrame) -> DataFrame:
+
+def normalize_view_ddl(object_ddl: DataFrame, text: ViewText | None = None) -> DataFrame:
     """``CREATE VIEW db.view`` followed by the body, whatever header the catalog wrote."""
-    views = current_definitions(object_ddl)
-    offs = _body_offsets(views)
-    j = views.join(offs, KEYS, "left")
+    text = view_text(object_ddl, text)
+    offs = text.tokens.groupBy(*KEYS).agg(F.min("body_off").alias("body_off"))
+    j = text.views.join(offs, KEYS, "left")
     view_name = drop_first_part("full_name")
     body = F.substring(F.col("ddl"), F.col("body_off") + 1, 1 << 30)
     ddl = F.when(F.col("body_off").isNotNull(), F.concat(F.lit("CREATE VIEW "), view_name, F.lit(" "), body))
     return j.select("full_name", view_name.alias("view_name"), ddl.alias("ddl"))
 
 
-def _references(texts: DataFrame) -> DataFrame:
-    """Relation references of each text: (full_name, pos, tok, key) with ``key`` as 'db.name'.
-
-    ``texts`` has ``full_name``, ``namespace`` and ``ddl``.
-    """
-    # Both token tables feed several branches below; keeping them cached
-    # avoids re-tokenising, and a lost block is rebuilt from one text read.
-    t = annotate(tokenize(texts, "ddl", KEYS), KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    s = significant(t, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+def _references(views: DataFrame, s: DataFrame) -> DataFrame:
+    """Relation references of each body: (full_name, pos, tok, trail, ref_db, ref_name, key)."""
     parts = name_parts(F.col("tok"))
     refs = (reference_tokens(s).withColumn("parts", parts)
             .withColumn("nparts", F.size("parts"))
             .withColumn("ref_key", F.lower(F.element_at("parts", -1))))
     shadow = shadowed_by_cte(refs.where(F.col("nparts") == 1), cte_definitions(s, KEYS), KEYS)
-    live = refs.join(shadow, [*KEYS, "pos"], "left_anti").join(texts.select(*KEYS, "namespace"), KEYS)
+    live = refs.join(shadow, [*KEYS, "pos"], "left_anti").join(views.select(*KEYS, "namespace"), KEYS)
     db = F.when(F.col("nparts") >= 2, F.lower(F.element_at("parts", -2))).otherwise(F.lower("namespace"))
-    return live.select(*KEYS, "pos", "tok", db.alias("ref_db"), F.col("ref_key").alias("ref_name"),
-                       F.concat_ws(".", db, F.col("ref_key")).alias("key")), t, s
+    return live.select(*KEYS, "pos", "tok", "trail", db.alias("ref_db"), F.col("ref_key").alias("ref_name"),
+                       F.concat_ws(".", db, F.col("ref_key")).alias("key"))
 
 
-def view_dependencies(object_ddl: DataFrame) -> DataFrame:
+def view_dependencies(object_ddl: DataFrame, text: ViewText | None = None) -> DataFrame:
     """Edges of the view graph: each view and the database-qualified relations it reads."""
-    views = current_definitions(object_ddl)
-    refs, _, _ = _references(views)
+    text = view_text(object_ddl, text)
     view_name = F.lower(drop_first_part("full_name"))
-    return (refs.select(view_name.alias("view_name"), F.col("key").alias("dependency"))
+    return (text.refs.select(view_name.alias("view_name"), F.col("key").alias("dependency"))
             .where(F.col("dependency") != F.col("view_name")).distinct())
 
 
@@ -88,40 +96,43 @@ def target_lookup(inventory: DataFrame, view_only: bool = False, with_catalog: b
     return inv.groupBy(key.alias("key")).agg(F.min(triple).alias("target"))
 
 
-def rewrite_view_refs(object_ddl: DataFrame, inventory: DataFrame) -> DataFrame:
+def _quoted_target(c: str = "target"):
+    t = F.col(c)
+    return quoted_name(F.coalesce(t.getField("tc"), F.lit("")), F.coalesce(t.getField("td"), F.lit("")),
+                       F.coalesce(t.getField("tt"), F.lit("")))
+
+
+def rewrite_view_refs(object_ddl: DataFrame, inventory: DataFrame, text: ViewText | None = None) -> DataFrame:
     """Point every relation a view names, itself included, at its target in the new catalog.
 
-    A relation with an inventory row goes to that row's target; any other goes
-    to the view's own target catalog under its database and name.
+    The result is the normalised definition (``CREATE VIEW`` name, then the
+    body) with name tokens replaced: a relation with an inventory row goes to
+    that row's target, any other to the view's own target catalog under its
+    database and name.  Every other character is kept.
     """
-    views = current_definitions(object_ddl)
-    norm = (normalize_view_ddl(object_ddl).where(F.col("ddl").isNotNull())
-            .join(views.select("full_name", "namespace"), KEYS))
+    text = view_text(object_ddl, text)
     lookup = target_lookup(inventory)
-    own = (norm.select("full_name", F.lower("view_name").alias("key")).join(lookup, "key")
-           .select("full_name", F.col("target.tc").alias("view_catalog")))
-    texts = norm.join(own, KEYS)
-    refs, t, s = _references(texts)
-    self_name = (s.where((F.col("kind") == "name") & (F.col("prev_sig") == "VIEW") & (F.col("pos") < F.col("body_pos")))
-                 .withColumn("parts", name_parts(F.col("tok")))
-                 .select(*KEYS, "pos", "tok", F.lower(F.element_at("parts", -2)).alias("ref_db"),
-                         F.lower(F.element_at("parts", -1)).alias("ref_name"))
-                 .withColumn("key", F.concat_ws(".", "ref_db", "ref_name")))
-    names = refs.unionByName(self_name).join(lookup, "key", "left").join(own, KEYS)
-    mapped = quoted_name(F.coalesce(F.col("target.tc"), F.lit("")), F.coalesce(F.col("target.td"), F.lit("")),
-                         F.coalesce(F.col("target.tt"), F.lit("")))
+    own = (text.views.select("full_name", F.lower(drop_first_part("full_name")).alias("key"))
+           .join(lookup, "key")
+           .select("full_name", F.col("target.tc").alias("view_catalog"), _quoted_target().alias("own_name")))
+    mapped = _quoted_target()
     fallback = quoted_name(F.coalesce(F.col("view_catalog"), F.lit("")), F.col("ref_db"), F.col("ref_name"))
-    repl = names.select(*KEYS, "pos", F.when(F.col("target").isNotNull(), mapped).otherwise(fallback).alias("new_tok"))
-    out = t.select(*KEYS, "pos", "tok").join(repl, [*KEYS, "pos"], "left")
-    rebuilt = (out.groupBy(*KEYS)
-               .agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("new_tok", "tok").alias("t")))).alias("ts"))
-               .select(*KEYS, F.array_join(F.transform("ts", lambda x: x.getField("t")), "").alias("ddl")))
-    return rebuilt
-
-
-def plan_views(object_ddl: DataFrame, inventory: DataFrame) -> DataFrame:
+    repl = (text.refs.join(lookup, "key", "left").join(own.select("full_name", "view_catalog"), KEYS)
+            .select(*KEYS, "pos", F.concat(F.when(F.col("target").isNotNull(), mapped).otherwise(fallback),
+                                           F.col("trail")).alias("new_full")))
+    body = (text.tokens.where(F.col("body_pos").isNotNull() & (F.col("pos") >= F.col("body_pos")))
+            .select(*KEYS, "pos", "full").join(own.select("full_name"), KEYS, "left_semi")
+            .join(repl, [*KEYS, "pos"], "left"))
+    rebuilt = (body.groupBy(*KEYS)
+               .agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("new_full", "full").alias("t")))).alias("ts"))
+               .select(*KEYS, F.array_join(F.transform("ts", lambda x: x.getField("t")), "").alias("body")))
+    return (rebuilt.join(own, KEYS)
+            .select(*KEYS, F.concat(F.lit("CREATE VIEW "), F.col("own_name"), F.lit(" "), F.col("body")).alias("ddl")))
+
+
+def plan_views(object_ddl: DataFrame, inventory: DataFrame, text: ViewText | None = None) -> DataFrame:
     """A create-or-replace command per view, rejected unless it lands in the view's target catalog."""
-    rewritten = rewrite_view_refs(object_ddl, inventory)
+    rewritten = rewrite_view_refs(object_ddl, inventory, text)
     rows = target_lookup(inventory, view_only=True, with_catalog=True)
     j = rewritten.join(rows, F.lower(rewritten["full_name"]) == rows["key"])
     command = F.regexp_replace("ddl", r"^CREATE VIEW", "CREATE OR REPLACE VIEW")
@@ -138,11 +149,9 @@ def plan_views(object_ddl: DataFrame, inventory: DataFrame) -> DataFrame:
                     F.when(ok, null).otherwise(F.lit("DDL malformatted.")).alias("description"))
 
 
-def view_column_lists(object_ddl: DataFrame) -> DataFrame:
+def view_column_lists(object_ddl: DataFrame, text: ViewText | None = None) -> DataFrame:
     """Column names and comments from each view header's column list, so aliases survive."""
-    views = current_definitions(object_ddl)
-    t = annotate(tokenize(views, "ddl", KEYS), KEYS)
-    s = significant(t, KEYS)
+    s = view_text(object_ddl, text).sig
     head = s.where(F.col("body_pos").isNull() | (F.col("pos") < F.col("body_pos")))
     name_tok = (head.where((F.col("kind") == "name") & (F.col("prev_sig") == "VIEW"))
                 .groupBy(*KEYS).agg(F.min("sidx").alias("name_sidx")))

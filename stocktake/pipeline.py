@@ -72,9 +72,10 @@ def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delt
                                      F.lit(" SELECT * FROM "), F.col("source_table"))).otherwise(F.lit("")).alias("command"),
                      "status", "description", F.lit(None).cast("int").alias("level"))
     views = lineage.inventory_views(inventory)
-    edges = cut_lineage(ddl.view_dependencies(object_ddl))
+    text = ddl.ViewText(object_ddl)
+    edges = cut_lineage(ddl.view_dependencies(object_ddl, text))
     levels = lineage.view_levels(views, edges)
-    pv = ddl.plan_views(object_ddl, inventory).withColumn("key", F.lower(drop_catalog("source_table")))
+    pv = ddl.plan_views(object_ddl, inventory, text).withColumn("key", F.lower(drop_catalog("source_table")))
     view_rows = (routing.route_views(inventory).join(inventory, ["source_catalog", "source_database", "source_table"])
                  .select(join_parts("source_catalog", "source_database", "source_table").alias("source_table"),
                          join_parts("target_catalog", "target_database", "target_table").alias("target_table"),
