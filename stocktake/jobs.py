@@ -151,6 +151,10 @@ def sync_intervals(spark, base):
     return audit.sync_intervals(_t(spark, base, "migration_log"))
 
 
+def hot_tables(spark, base, k: int = 20):
+    return audit.hot_tables(_t(spark, base, "migration_log"), k)
+
+
 def approx_distinct_tables_per_day(spark, base):
     return audit.approx_distinct_tables_per_day(_t(spark, base, "migration_log"))
 
@@ -224,6 +228,11 @@ def unmapped_objects(spark, base):
     return inventory_checks.unmapped_objects(_t(spark, base, "listed_objects"), _t(spark, base, "table_mappings"))
 
 
+def inventory_scan_mismatches(spark, base):
+    return inventory_checks.inventory_scan_mismatches(_t(spark, base, "table_mappings"),
+                                                      describe.latest_scan_inventory(_t(spark, base, "describe_rows")))
+
+
 def shared_locations(spark, base):
     return inventory_checks.shared_locations(_t(spark, base, "table_mappings"))
 

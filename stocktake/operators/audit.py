@@ -344,3 +344,26 @@ def approx_distinct_tables_per_day(log: DataFrame, rsd: float = 0.01) -> DataFra
     """Estimated distinct source tables per calendar day, from mergeable HLL++ sketches."""
     return (log.groupBy(F.to_date("execution_time").alias("day"))
             .agg(F.approx_count_distinct("source_table", rsd).cast("double").alias("approx_tables")))
+
+
+def hot_tables(log: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` source tables with the most log rows: rows, batches, real rows and share of the log.
+
+    Tables re-synced on a schedule can dominate the log; this top-k report
+    finds them.  Counting is one map-side-combined aggregation, and the top
+    ``k`` is taken without a global sort.
+    """
+    total = log.agg(F.count(F.lit(1))).scalar()
+    per = log.groupBy("source_table").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("batch_id").alias("batches"),
+        F.sum(F.when(F.col("dry_run") == F.lit(False), 1).otherwise(0)).cast("bigint").alias("real_rows"))
+    top = per.orderBy(F.desc("rows"), F.asc("source_table")).limit(k)
+    return top.select("source_table", "rows", "batches", "real_rows", (F.col("rows") / total).alias("share"))
+
+
+HOT_TABLES_SQL = """
+SELECT source_table, count(*) AS rows, count(DISTINCT batch_id) AS batches,
+       count(*) FILTER (WHERE dry_run = false) AS real_rows,
+       count(*) / (SELECT count(*) FROM migration_log) AS share
+FROM migration_log GROUP BY 1 ORDER BY rows DESC, source_table LIMIT 20
+"""

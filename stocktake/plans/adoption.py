@@ -10,16 +10,18 @@ from stocktake.plans.actions import plan_external
 
 
 def adoption_plan(inventory: DataFrame, files: DataFrame, dry_run: bool = True) -> DataFrame:
-    """Per external table registered in place: the statement, its partitions and data files.
+    """Per external table registered in place: the statement, its partition count and data files.
+
+    The partitions themselves are ``discover_partitions`` rows; they are not
+    gathered into one value per location, which a hot location could make
+    arbitrarily large.
 
     ``status`` is what a dry run reports: ``READY`` when the location holds
     data files, ``EMPTY`` when adopting it would give an empty table.
     """
     plan = plan_external(inventory, dry_run=dry_run).where(F.col("action").isin("ADOPT", "CHECK"))
-    # One entry per partition folder of a location; bounded by that location's listing.
     parts = (discover_partitions(files).groupBy(F.col("location").alias("table_location"))
-             .agg(F.count(F.lit(1)).alias("partitions"),
-                  F.array_sort(F.collect_list("partition_spec")).alias("partition_specs")))
+             .agg(F.count(F.lit(1)).alias("partitions")))
     counts = (data_files(files).groupBy(F.col("location").alias("table_location"))
               .agg(F.count(F.lit(1)).alias("data_files"), F.sum("size_bytes").alias("data_bytes")))
     fmt = F.lower(F.coalesce(F.nullif(F.trim("table_provider"), F.lit("")), F.lit("parquet")))
@@ -31,5 +33,4 @@ def adoption_plan(inventory: DataFrame, files: DataFrame, dry_run: bool = True)
                     command.alias("command"), files_n.alias("data_files"),
                     F.coalesce("data_bytes", F.lit(0)).cast("bigint").alias("data_bytes"),
                     F.coalesce("partitions", F.lit(0)).cast("bigint").alias("partitions"),
-                    F.coalesce("partition_specs", F.array().cast("array<string>")).alias("partition_specs"),
                     F.when(files_n > 0, "READY").otherwise("EMPTY").alias("status"))

@@ -41,6 +41,8 @@ ORACLES = {
     "missing_sources": inventory_checks.MISSING_SOURCES_SQL,
     "unmapped_objects": inventory_checks.UNMAPPED_OBJECTS_SQL,
     "shared_locations": inventory_checks.SHARED_LOCATIONS_SQL,
+    "inventory_scan_mismatches": inventory_checks.INVENTORY_SCAN_MISMATCHES_SQL,
+    "hot_tables": audit.HOT_TABLES_SQL,
     "nested_locations": inventory_checks.NESTED_LOCATIONS_SQL,
     "discover_partitions": storage.DISCOVER_PARTITIONS_SQL,
     "table_storage_stats": storage.TABLE_STORAGE_STATS_SQL,
