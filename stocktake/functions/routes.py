@@ -15,26 +15,30 @@ from pyspark.sql import functions as F
 EXTERNAL_PREFIXES = ("dbfs:/mnt", "abfss://")
 
 
+# The predicates are plain comparisons and prefix tests, so a filter on them
+# reaches the Parquet scan.  A NULL makes its own test NULL, which a filter
+# drops and ``when`` treats as false.
+
 def _under_prefix(prefixes=EXTERNAL_PREFIXES) -> Column:
     loc = F.col("table_location")
     cond = None
     for p in prefixes:
-        c = F.coalesce(loc.startswith(p), F.lit(False))
+        c = loc.startswith(p)
         cond = c if cond is None else (cond | c)
     return cond
 
 
 def is_external(prefixes=EXTERNAL_PREFIXES) -> Column:
-    return F.coalesce(F.col("table_type") == "EXTERNAL", F.lit(False)) | _under_prefix(prefixes)
+    return (F.col("table_type") == "EXTERNAL") | _under_prefix(prefixes)
 
 
 def is_managed(prefixes=EXTERNAL_PREFIXES) -> Column:
-    return (F.coalesce(F.col("table_type") == "MANAGED", F.lit(False))
-            & F.col("table_location").isNotNull() & ~_under_prefix(prefixes))
+    # The location is not NULL here, so the negated prefix tests are never NULL.
+    return (F.col("table_type") == "MANAGED") & F.col("table_location").isNotNull() & ~_under_prefix(prefixes)
 
 
 def is_view() -> Column:
-    return F.coalesce(F.col("table_type") == "VIEW", F.lit(False))
+    return F.col("table_type") == "VIEW"
 
 
 def route(prefixes=EXTERNAL_PREFIXES, views_first: bool = True) -> Column:
