@@ -367,3 +367,9 @@ SELECT source_table, count(*) AS rows, count(DISTINCT batch_id) AS batches,
        count(*) / (SELECT count(*) FROM migration_log) AS share
 FROM migration_log GROUP BY 1 ORDER BY rows DESC, source_table LIMIT 20
 """
+
+
+APPROX_TOP_ERRORS_SQL = f"""
+SELECT {DIGEST_SQL} AS digest, count(*) AS approx_rows FROM migration_log WHERE status = 'ERROR'
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""

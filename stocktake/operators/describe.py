@@ -201,3 +201,85 @@ WHERE NOT is_temporary AND scan_id = (SELECT max(scan_id) FROM listed_objects)
       (SELECT full_name FROM describe_rows WHERE scan_id = l.scan_id
        UNION ALL SELECT full_name FROM describe_errors WHERE scan_id = l.scan_id)
 """
+
+
+def _keys_sql(src: str = "m") -> str:
+    return ",\n  ".join(
+        f"coalesce((SELECT arg_max(d.data_type, d.pos) FROM describe_rows d WHERE d.scan_id = {src}.scan_id "
+        f"AND d.full_name = {src}.full_name AND d.col_name = '{key}' AND d.pos > {src}.marker), '') AS {out}"
+        for key, out in KEYS)
+
+
+SCAN_CATALOG_INVENTORY_SQL = f"""
+WITH sid AS (SELECT max(scan_id) AS s FROM listed_objects),
+o AS (SELECT DISTINCT concat_ws('.', catalog_name, database_name, table_name) AS full_name FROM listed_objects
+      WHERE NOT is_temporary AND scan_id = (SELECT s FROM sid)),
+m AS (SELECT scan_id, full_name, min(CASE WHEN col_name = '{MARKER}' THEN pos END) AS marker FROM describe_rows
+      WHERE scan_id = (SELECT s FROM sid) GROUP BY 1, 2),
+v AS (SELECT m.full_name, {_keys_sql()} FROM m),
+e AS (SELECT full_name, arg_max(error, (failed_at, error)) AS error FROM describe_errors
+      WHERE scan_id = (SELECT s FROM sid) GROUP BY 1)
+SELECT CASE WHEN v.full_name IS NULL THEN '' ELSE v.db_name END AS db_name,
+       CASE WHEN v.full_name IS NULL THEN o.full_name ELSE v.table_name END AS table_name,
+       CASE WHEN v.full_name IS NULL THEN '' ELSE v.table_type END AS table_type,
+       CASE WHEN v.full_name IS NULL THEN '' ELSE v.table_location END AS table_location,
+       CASE WHEN v.full_name IS NULL THEN '' ELSE v.table_provider END AS table_provider,
+       CASE WHEN v.full_name IS NULL THEN e.error ELSE '' END AS error
+FROM o LEFT JOIN v USING (full_name) LEFT JOIN e USING (full_name)
+WHERE v.full_name IS NOT NULL OR e.full_name IS NOT NULL
+"""
+
+LATEST_SCAN_INVENTORY_SQL = f"""
+WITH p AS ({PIVOT_DESCRIBE_SQL}), l AS (SELECT full_name, max(scan_id) AS s FROM p GROUP BY 1)
+SELECT p.full_name, p.scan_id, p.table_type, p.table_location, p.table_provider
+FROM p JOIN l ON p.full_name = l.full_name AND p.scan_id = l.s
+"""
+
+_TWO_SCANS = """ids AS (SELECT DISTINCT scan_id FROM {table}),
+n AS (SELECT max(scan_id) AS s FROM ids),
+o AS (SELECT coalesce(max(scan_id), (SELECT s FROM n)) AS s FROM ids WHERE scan_id < (SELECT s FROM n))"""
+
+SCAN_CHANGES_SQL = f"""
+WITH {_TWO_SCANS.format(table='listed_objects')},
+l AS (SELECT DISTINCT scan_id, concat_ws('.', catalog_name, database_name, table_name) AS full_name
+      FROM listed_objects WHERE NOT is_temporary),
+pres AS (SELECT full_name, bool_or(scan_id = (SELECT s FROM o)) AS in_old, bool_or(scan_id = (SELECT s FROM n)) AS in_new
+         FROM l WHERE scan_id = (SELECT s FROM o) OR scan_id = (SELECT s FROM n) GROUP BY 1),
+p AS ({PIVOT_DESCRIBE_SQL}),
+po AS (SELECT * FROM p WHERE scan_id = (SELECT s FROM o)),
+pn AS (SELECT * FROM p WHERE scan_id = (SELECT s FROM n)),
+c AS (SELECT pres.full_name,
+        CASE WHEN in_new AND NOT in_old THEN 'ADDED' WHEN in_old AND NOT in_new THEN 'DROPPED'
+             WHEN po.full_name IS NOT NULL AND pn.full_name IS NOT NULL
+                  AND (po.table_type <> pn.table_type OR po.table_location <> pn.table_location
+                       OR po.table_provider <> pn.table_provider) THEN 'CHANGED' END AS change
+      FROM pres LEFT JOIN po ON po.full_name = pres.full_name LEFT JOIN pn ON pn.full_name = pres.full_name)
+SELECT full_name, change FROM c WHERE change IS NOT NULL
+"""
+
+INVENTORY_FROM_SCAN_SQL = f"""
+WITH p AS ({PIVOT_DESCRIBE_SQL})
+SELECT 'hive_metastore' AS source_catalog, db_name AS source_database, table_name AS source_table,
+       'main' AS target_catalog, db_name AS target_database, table_name AS target_table,
+       table_type, table_provider, table_location
+FROM p WHERE scan_id = (SELECT max(scan_id) FROM describe_rows)
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH {_TWO_SCANS.format(table='describe_rows')},
+b AS (SELECT scan_id, full_name, min(CASE WHEN col_name = '' OR starts_with(col_name, '#') THEN pos END) AS e
+      FROM describe_rows GROUP BY 1, 2),
+u AS (SELECT DISTINCT d.scan_id, d.full_name, d.pos, d.col_name, d.data_type FROM describe_rows d
+      JOIN b USING (scan_id, full_name) WHERE b.e IS NULL OR d.pos < b.e),
+f AS (SELECT scan_id, full_name, col_name, arg_min(data_type, pos) AS data_type FROM u GROUP BY 1, 2, 3),
+bothscans AS (SELECT full_name FROM describe_rows WHERE scan_id = (SELECT s FROM o) OR scan_id = (SELECT s FROM n)
+              GROUP BY 1 HAVING count(DISTINCT scan_id) = 2),
+fo AS (SELECT * FROM f WHERE scan_id = (SELECT s FROM o)),
+fn AS (SELECT * FROM f WHERE scan_id = (SELECT s FROM n)),
+j AS (SELECT coalesce(fo.full_name, fn.full_name) AS full_name, coalesce(fo.col_name, fn.col_name) AS col_name,
+        CASE WHEN fo.col_name IS NULL THEN 'ADDED' WHEN fn.col_name IS NULL THEN 'REMOVED'
+             WHEN fo.data_type <> fn.data_type THEN 'TYPE_CHANGED' END AS change,
+        fo.data_type AS old_type, fn.data_type AS new_type
+      FROM fo FULL JOIN fn ON fo.full_name = fn.full_name AND fo.col_name = fn.col_name)
+SELECT * FROM j WHERE change IS NOT NULL AND full_name IN (SELECT full_name FROM bothscans)
+"""

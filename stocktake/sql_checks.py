@@ -33,6 +33,12 @@ ORACLES = {
     "batch_clock_skew": audit.BATCH_CLOCK_SKEW_SQL,
     "sync_intervals": audit.SYNC_INTERVALS_SQL,
     "pivot_describe": describe.PIVOT_DESCRIBE_SQL,
+    "scan_catalog_inventory": describe.SCAN_CATALOG_INVENTORY_SQL,
+    "latest_scan_inventory": describe.LATEST_SCAN_INVENTORY_SQL,
+    "scan_changes": describe.SCAN_CHANGES_SQL,
+    "inventory_from_scan": describe.INVENTORY_FROM_SCAN_SQL,
+    "schema_drift": describe.SCHEMA_DRIFT_SQL,
+    "approx_top_errors": audit.APPROX_TOP_ERRORS_SQL,
     "persistent_scan_failures": describe.PERSISTENT_SCAN_FAILURES_SQL,
     "schema_snapshot": describe.SCHEMA_SNAPSHOT_SQL,
     "resume_scan": describe.RESUME_SCAN_SQL,
