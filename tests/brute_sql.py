@@ -168,3 +168,44 @@ def references(ddl: str, namespace: str) -> list:
 def dependencies(full_name: str, namespace: str, ddl: str) -> set:
     own = full_name.split(".", 1)[1].lower()
     return {d for _, d in references(ddl, namespace) if d != own}
+
+
+def column_list(ddl: str) -> list:
+    """(col_pos, col_name, col_comment) of the header's column list, if one follows the view name."""
+    toks = tokens(ddl)
+    b = body_start(toks)
+    head = toks[:b] if b is not None else toks
+    sig = [(kind, t) for kind, t, _ in head if kind not in ("ws", "comment")]
+    start = None
+    for i in range(1, len(sig)):
+        if sig[i][0] == "name" and sig[i - 1][0] == "name" and sig[i - 1][1].upper() == "VIEW":
+            start = i + 1
+            break
+    if start is None or start >= len(sig) or sig[start] != ("punct", "("):
+        return []
+    items, depth, cur = [], 0, []
+    for kind, t in sig[start + 1:]:
+        if kind == "punct" and t == "(":
+            depth += 1
+        elif kind == "punct" and t == ")":
+            if depth == 0:
+                break
+            depth -= 1
+        if depth == 0 and kind == "punct" and t == ",":
+            items.append(cur)
+            cur = []
+            continue
+        cur.append((kind, t))
+    items.append(cur)
+    out = []
+    for pos, item in enumerate(items):
+        names = [t for kind, t in item if kind == "name"]
+        if not names:
+            continue
+        comment = None
+        for k in range(1, len(item)):
+            if item[k][0] == "str" and item[k - 1][0] == "name" and item[k - 1][1].upper() == "COMMENT":
+                comment = item[k][1][1:-1]
+                break
+        out.append((pos, parts(names[0])[0], comment))
+    return out
