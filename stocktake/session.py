@@ -15,12 +15,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "stocktake",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "stocktake",
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``master`` and ``shuffle_partitions`` are left to the environment (for
+    example ``spark-submit``) unless given; local test runs pass both.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     merged = dict(DEFAULT_CONF)
-    merged["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        merged["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     merged.update(conf or {})
     for key, value in merged.items():
         builder = builder.config(key, value)
