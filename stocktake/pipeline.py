@@ -105,6 +105,15 @@ def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delt
     return ext.unionByName(man).unionByName(vw).unionByName(skipped)
 
 
+def skip_logged(inventory: DataFrame, log: DataFrame, batch_id: int) -> DataFrame:
+    """Inventory rows whose (source, target) pair ``batch_id`` has not logged yet."""
+    done = (log.where(F.col("batch_id") == F.lit(batch_id).cast("bigint"))
+            .select(F.col("source_table").alias("_s"), F.col("target_table").alias("_t")).distinct())
+    named = inventory.withColumn("_s", join_parts("source_catalog", "source_database", "source_table")) \
+                     .withColumn("_t", join_parts("target_catalog", "target_database", "target_table"))
+    return named.join(done, ["_s", "_t"], "left_anti").drop("_s", "_t")
+
+
 def drop_catalog(c: str):
     return F.regexp_replace(F.col(c), r"^[^.]*\.", "")
 
@@ -136,7 +145,8 @@ def _outcome_rows(spark, tuples, dry_run, batch_id, execution_time) -> DataFrame
 
 def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: str, dry_run: bool = True, *,
             replies: DataFrame | None = None, object_ddl: DataFrame | None = None, execution_time=None,
-            cloneable=("delta",), batch_id: int | None = None, compact: bool = True) -> DataFrame:
+            cloneable=("delta",), batch_id: int | None = None, resume: bool = False,
+            compact: bool = True) -> DataFrame:
     """Migrate the inventory returned by ``inventory_query``; returns the batch's log rows.
 
     A dry run covers external tables only and changes no table but the log.
@@ -149,7 +159,11 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
     check_run(inventory, owner)
     ensure_log_table(spark, log_table)
     if batch_id is None:
+        if resume:
+            raise ValueError("resuming a run needs its batch_id")
         batch_id = audit.next_batch_id(spark.table(log_table)).first()[0]
+    elif resume:
+        inventory = cut_lineage(skip_logged(inventory, spark.table(log_table), batch_id))
     execution_time = execution_time or _dt.datetime.now()
 
     if dry_run:

@@ -157,3 +157,25 @@ def test_migrate_aborts_before_writing(spark, db):
     spark.sql("SELECT 1 AS source_catalog").createOrReplaceTempView("thin_inventory")
     with pytest.raises(ValueError, match="target_catalog"):
         migrate(spark, "SELECT * FROM thin_inventory", "owners", f"{db}.log")
+
+
+def test_resumed_run_skips_logged_rows(spark, db, scratch_dir):
+    spark.range(3).write.format("parquet").saveAsTable(f"{db}.m1")
+    spark.range(4).write.format("parquet").saveAsTable(f"{db}.m2")
+    dst = db + "_dst"
+    inv = h.inventory(spark, [
+        {"source_database": db, "source_table": t, "target_catalog": "spark_catalog", "target_database": dst,
+         "target_table": t, "table_type": "MANAGED", "table_provider": "parquet", "table_location": "s3://b/" + t}
+        for t in ("m1", "m2")])
+    inv.createOrReplaceTempView("resume_inventory")
+    log_table = f"{db}.log"
+    from stocktake.operators.tables import append_log, ensure_log_table
+    ensure_log_table(spark, log_table)
+    # A made-up earlier attempt of batch 5 that stopped after logging m1.
+    append_log(h.log(spark, [{"source_table": f"hive_metastore.{db}.m1", "target_table": f"spark_catalog.{dst}.m1",
+                              "batch_id": 5, "status": "ERROR", "description": "stopped"}]), log_table)
+    out = migrate(spark, "SELECT * FROM resume_inventory", "owners", log_table, dry_run=False,
+                  cloneable=("parquet",), batch_id=5, resume=True)
+    got = sorted((r.source_table.split(".")[-1], r.status) for r in out.collect())
+    assert got == [("m1", "ERROR"), ("m2", "SUCCESS")]
+    assert not spark.catalog.tableExists(f"{dst}.m1") and spark.table(f"{dst}.m2").count() == 4
