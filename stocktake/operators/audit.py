@@ -322,7 +322,9 @@ SELECT * FROM p WHERE batch_time < prior_max_time
 def sync_intervals(log: DataFrame, block_size: int = 4096) -> DataFrame:
     """Gaps in seconds between consecutive real batches of each table re-synced more than once."""
     tb = real_runs(log).groupBy("source_table", "batch_id").agg(F.min("execution_time").alias("t"))
-    secs = F.unix_micros(F.col("t").cast("timestamp")).cast("double") / 1e6
+    # Microseconds since a fixed instant, on the stored wall-clock values: no
+    # session time zone (and so no daylight-saving shift) enters the gaps.
+    secs = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)").cast("double") / 1e6
     tb = tb.withColumn("secs", secs)
     prev = previous_in_group(tb, ["source_table"], "batch_id", "secs", "prev_secs", block_size=block_size)
     gaps = prev.withColumn("gap", F.when(F.col("prev_secs_exists"), F.col("secs") - F.col("prev_secs")))

@@ -119,3 +119,19 @@ def test_error_digest_masks_names_and_digits(spark):
                        {"status": "ERROR", "description": None, "table_location": ""}])
     got = {r.digest: r.rows for r in audit.error_digest(lg).collect()}
     assert got == {"Table <target> at <location> failed # times": 1, "": 1}
+
+
+def test_gaps_ignore_the_session_time_zone(spark):
+    import datetime as dt
+    lg = h.log(spark, [{"batch_id": 1, "execution_time": dt.datetime(2024, 3, 10, 1, 30)},
+                       {"batch_id": 2, "execution_time": dt.datetime(2024, 3, 10, 3, 30)}])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = audit.sync_intervals(lg).first()
+        rows = actions.log_rows(h.inventory(spark, [{}]), h.replies(spark, []), 3, dt.datetime(2024, 3, 10, 2, 30))
+        stamp = rows.first().execution_time
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.min_gap, r.max_gap) == (7200.0, 7200.0)
+    assert stamp == dt.datetime(2024, 3, 10, 2, 30)
