@@ -40,14 +40,14 @@ def _scalar(df: DataFrame, expr):
     return df.agg(expr).first()[0]
 
 
-def latest_batch(spark, base, real_only: bool = False) -> int:
+def _latest_batch(spark, base, real_only: bool = False) -> int:
     log = _t(spark, base, "migration_log")
     if real_only:
         log = log.where(F.col("dry_run") == F.lit(False))
     return _scalar(log, F.max("batch_id"))
 
 
-def latest_scans(spark, base, table: str = "listed_objects") -> tuple:
+def _latest_scans(spark, base, table: str = "listed_objects") -> tuple:
     """(previous, latest) scan ids present in ``table``."""
     ids = _t(spark, base, table).select("scan_id").distinct().orderBy(F.desc("scan_id")).limit(2).collect()
     new = ids[0][0]
@@ -97,13 +97,13 @@ def next_batch_id(spark, base):
 
 def batch_report(spark, base, batch_id: int | None = None):
     if batch_id is None:
-        batch_id = latest_batch(spark, base)
+        batch_id = _latest_batch(spark, base)
     return audit.batch_report(_t(spark, base, "migration_log"), batch_id)
 
 
 def ownership_worklist(spark, base, batch_id: int | None = None, owner: str = DEFAULT_OWNER):
     if batch_id is None:
-        batch_id = latest_batch(spark, base, real_only=True)
+        batch_id = _latest_batch(spark, base, real_only=True)
     return audit.ownership_worklist(_t(spark, base, "migration_log"), batch_id, owner)
 
 
@@ -167,7 +167,7 @@ def pivot_describe(spark, base):
 
 def scan_catalog_inventory(spark, base, scan_id: int | None = None):
     if scan_id is None:
-        scan_id = latest_scans(spark, base)[1]
+        scan_id = _latest_scans(spark, base)[1]
     return describe.scan_catalog_inventory(_t(spark, base, "listed_objects"), _t(spark, base, "describe_rows"),
                                            _t(spark, base, "describe_errors"), scan_id)
 
@@ -178,7 +178,7 @@ def latest_scan_inventory(spark, base):
 
 def scan_changes(spark, base, old_scan: int | None = None, new_scan: int | None = None):
     if old_scan is None or new_scan is None:
-        old_scan, new_scan = latest_scans(spark, base)
+        old_scan, new_scan = _latest_scans(spark, base)
     return describe.scan_changes(_t(spark, base, "listed_objects"), _t(spark, base, "describe_rows"),
                                  old_scan, new_scan)
 
@@ -189,7 +189,7 @@ def persistent_scan_failures(spark, base):
 
 def inventory_from_scan(spark, base, scan_id: int | None = None, target_catalog: str = DEFAULT_TARGET_CATALOG):
     if scan_id is None:
-        scan_id = latest_scans(spark, base, "describe_rows")[1]
+        scan_id = _latest_scans(spark, base, "describe_rows")[1]
     return describe.inventory_from_scan(_t(spark, base, "describe_rows"), scan_id, target_catalog)
 
 
@@ -199,13 +199,13 @@ def schema_snapshot(spark, base):
 
 def schema_drift(spark, base, old_scan: int | None = None, new_scan: int | None = None):
     if old_scan is None or new_scan is None:
-        old_scan, new_scan = latest_scans(spark, base, "describe_rows")
+        old_scan, new_scan = _latest_scans(spark, base, "describe_rows")
     return describe.schema_drift(_t(spark, base, "describe_rows"), old_scan, new_scan)
 
 
 def resume_scan(spark, base, scan_id: int | None = None):
     if scan_id is None:
-        scan_id = latest_scans(spark, base)[1]
+        scan_id = _latest_scans(spark, base)[1]
     return describe.resume_scan(_t(spark, base, "listed_objects"), _t(spark, base, "describe_rows"),
                                 _t(spark, base, "describe_errors"), scan_id)
 
@@ -388,7 +388,7 @@ def adopt_external_table(spark, base, dry_run: bool = True):
 
 def resume_interrupted_batch(spark, base, batch_id: int | None = None):
     if batch_id is None:
-        batch_id = latest_batch(spark, base, real_only=True)
+        batch_id = _latest_batch(spark, base, real_only=True)
     return _progress.resume_interrupted_batch(_t(spark, base, "table_mappings"), _t(spark, base, "migration_log"),
                                               batch_id)
 
