@@ -146,7 +146,7 @@ def _outcome_rows(spark, tuples, dry_run, batch_id, execution_time) -> DataFrame
 def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: str, dry_run: bool = True, *,
             replies: DataFrame | None = None, object_ddl: DataFrame | None = None, execution_time=None,
             cloneable=("delta",), batch_id: int | None = None, resume: bool = False,
-            compact: bool = True) -> DataFrame:
+            compact: bool = True, with_owners: bool = False):
     """Migrate the inventory returned by ``inventory_query``; returns the batch's log rows.
 
     A dry run covers external tables only and changes no table but the log.
@@ -232,7 +232,10 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
                    .unionByName(failed_views).unionByName(skipped), log_table)
     if compact:
         compact_table(spark, log_table)
-    return audit.batch_report(spark.table(log_table), batch_id).select(*LOG_COLUMNS)
+    report = audit.batch_report(spark.table(log_table), batch_id).select(*LOG_COLUMNS)
+    if with_owners:
+        return report, audit.ownership_worklist(spark.table(log_table), batch_id, owner)
+    return report
 
 
 MIGRATION_LOG_DDL = "full_name string, namespace string, kind string, ddl string, captured_at timestamp_ntz"

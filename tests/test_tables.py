@@ -135,8 +135,10 @@ def test_migrate_real_and_dry_runs(spark, db, scratch_dir):
                   execution_time=dt.datetime(2024, 5, 1))
     assert {(r.source_table.split(".")[-1], r.status) for r in dry.collect()} == {("ext_t", "DRY_RUN_SUCCESS")}
     assert not spark.catalog.databaseExists(dst)
-    real = migrate(spark, "SELECT * FROM test_inventory", "owners", log_table, dry_run=False,
-                   object_ddl=ddl, cloneable=("parquet",), execution_time=dt.datetime(2024, 5, 2))
+    real, owners = migrate(spark, "SELECT * FROM test_inventory", "owners", log_table, dry_run=False,
+                           object_ddl=ddl, cloneable=("parquet",), execution_time=dt.datetime(2024, 5, 2),
+                           with_owners=True)
+    assert owners.count() == 5 and {r.owner for r in owners.collect()} == {"owners"}
     got = {r.source_table.split(".")[-1]: (r.status, r.batch_id) for r in real.collect()}
     assert got == {"managed_t": ("SUCCESS", 2), "ext_t": ("SUCCESS", 2), "v1": ("SUCCESS", 2),
                    "v2": ("SUCCESS", 2), "gone": ("SKIPPED", 2)}
