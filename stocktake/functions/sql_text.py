@@ -113,14 +113,25 @@ def significant(t: DataFrame, keys: list) -> DataFrame:
          .withColumn("prev_sig", F.lag("up").over(w))
          .withColumn("next_sig", F.lead("up").over(w))
          .withColumn("inner_depth", F.when(F.col("tok") == "(", F.col("depth_after")).otherwise(F.col("depth"))))
-    by_depth = Window.partitionBy(*keys, "inner_depth").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opener = F.last(F.when(F.col("tok") == "(", F.col("pos")), ignorenulls=True).over(by_depth)
+    by_depth = Window.partitionBy(*keys, "inner_depth").orderBy("pos")
+    upto = by_depth.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opener = F.last(F.when(F.col("tok") == "(", F.col("pos")), ignorenulls=True).over(upto)
     s = s.withColumn("scope_open", F.coalesce(opener, F.lit(-1)))
-    scope = Window.partitionBy(*keys, "inner_depth", "scope_open")
-    in_scope_before = scope.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    # The last clause keyword at this depth belongs to the current scope exactly
+    # when it has the same opener: scopes at one depth follow each other.
     is_clause = (F.col("kind") == "name") & F.col("up").isin(*CLAUSE_KEYWORDS)
-    return (s.withColumn("scope_close", F.max(F.when(F.col("tok") == ")", F.col("pos"))).over(scope))
-            .withColumn("clause", F.last(F.when(is_clause, F.col("up")), ignorenulls=True).over(in_scope_before)))
+    before = by_depth.rowsBetween(Window.unboundedPreceding, -1)
+    kw = F.last(F.when(is_clause, F.struct(F.col("scope_open").alias("o"), F.col("up").alias("k"))),
+                ignorenulls=True).over(before)
+    return (s.withColumn("_kw", kw)
+            .withColumn("clause", F.when(F.col("_kw.o") == F.col("scope_open"), F.col("_kw.k")))
+            .drop("_kw"))
+
+
+def scope_closes(s: DataFrame, keys: list) -> DataFrame:
+    """Position of the ')' that closes each parenthesised scope, keyed by its opener."""
+    return (s.where(F.col("tok") == ")").groupBy(*keys, "scope_open")
+            .agg(F.min("pos").alias("close")))
 
 
 def name_parts(tok: Column) -> Column:
@@ -157,11 +168,11 @@ def cte_definitions(s: DataFrame, keys: list) -> DataFrame:
                   & ((F.col("prev_sig") == "WITH") | ((F.col("prev_sig") == ",") & (F.col("clause") == "WITH")))
                   & ((F.col("next_sig") == "AS") | (F.col("next_sig") == "(")))
     ctes = s2.where(starts_cte).select(*k, F.lower(F.col("tok")).alias("cte_name"), F.col("pos").alias("cte_pos"),
-                                        "body_open", F.col("scope_open").alias("with_open"),
-                                        F.col("scope_close").alias("with_close"))
-    closes = (s.where(F.col("tok") == ")").select(*k, F.col("scope_open").alias("body_open"),
-                                                   F.col("pos").alias("body_close")))
-    return ctes.join(closes, [*k, "body_open"], "left")
+                                        "body_open", F.col("scope_open").alias("with_open"))
+    closes = scope_closes(s, k)
+    body = closes.select(*k, F.col("scope_open").alias("body_open"), F.col("close").alias("body_close"))
+    scope = closes.select(*k, F.col("scope_open").alias("with_open"), F.col("close").alias("with_close"))
+    return ctes.join(body, [*k, "body_open"], "left").join(scope, [*k, "with_open"], "left")
 
 
 def shadowed_by_cte(refs: DataFrame, ctes: DataFrame, keys: list) -> DataFrame:
