@@ -21,6 +21,7 @@ from stocktake.operators.tables import (adopt_external_table, append_log, clone_
 from stocktake.plans.actions import (dry_run_log_rows, log_rows, plan_external, plan_managed,
                                      with_log_columns)
 from stocktake.session import cut_lineage
+from stocktake.sources.catalog_scan import RowSink
 from stocktake.sources.inventory import load_inventory
 from stocktake.sources.schemas import LOG_COLUMNS, MIGRATION_LOG
 
@@ -118,9 +119,17 @@ def drop_catalog(c: str):
     return F.regexp_replace(F.col(c), r"^[^.]*\.", "")
 
 
-def _run_commands(spark: SparkSession, plan: DataFrame, action: str, run) -> list:
-    """Carry out the plan rows of one action in plan order; returns log field tuples."""
-    out = []
+OUTCOME_SCHEMA = ("source_table string, target_table string, table_location string, table_type string, "
+                  "table_provider string, command string, status string, description string")
+
+
+def _run_commands(spark: SparkSession, plan: DataFrame, action: str, run) -> DataFrame:
+    """Carry out the plan rows of one action in plan order; returns one outcome row per attempt.
+
+    Outcomes are written out in bounded chunks, so a run over a very large
+    inventory never holds all of them on the driver.
+    """
+    out = RowSink(spark, OUTCOME_SCHEMA, "outcomes-" + action.lower())
     ordered = plan.where(F.col("action") == action).orderBy(F.col("level").asc_nulls_last(), "source_table")
     for r in ordered.toLocalIterator():
         command = r.command
@@ -132,15 +141,13 @@ def _run_commands(spark: SparkSession, plan: DataFrame, action: str, run) -> lis
                 status, description = result
         except Exception as exc:
             status, description = "ERROR", _error_text(exc)
-        out.append((r.source_table, r.target_table, r.table_location, r.table_type, r.table_provider,
-                    command, status, description))
-    return out
+        out.add((r.source_table, r.target_table, r.table_location, r.table_type, r.table_provider,
+                 command, status, description))
+    return out.frame()
 
 
-def _outcome_rows(spark, tuples, dry_run, batch_id, execution_time) -> DataFrame:
-    schema = "source_table string, target_table string, table_location string, table_type string, " \
-             "table_provider string, command string, status string, description string"
-    return with_log_columns(spark.createDataFrame(tuples, schema), dry_run, batch_id, execution_time)
+def _outcome_rows(spark, outcomes: DataFrame, dry_run, batch_id, execution_time) -> DataFrame:
+    return with_log_columns(outcomes, dry_run, batch_id, execution_time)
 
 
 def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: str, dry_run: bool = True, *,
@@ -183,7 +190,7 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
         ddl_rows = object_ddl if object_ddl is not None else spark.createDataFrame([], MIGRATION_LOG_DDL)
         plan = cut_lineage(migration_plan(inventory, ddl_rows, cloneable))
         # External phase.
-        external = []
+        external = None
         if replies is not None:
             adopted = log_rows(inventory, replies, batch_id, execution_time)
         else:
@@ -194,7 +201,7 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
                 return (f"CREATE TABLE {r.target_table} LIKE {r.source_table} LOCATION '{r.table_location}'",
                         status, f"Table {r.target_table} created")
 
-            external += _run_commands(spark, plan, "ADOPT", adopt)
+            external = _run_commands(spark, plan, "ADOPT", adopt)
             adopted = None
 
         def recreate(r):
@@ -203,7 +210,8 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
             spark.sql(r.command)
             return "SUCCESS", f"Table {r.target_table} created"
 
-        external += _run_commands(spark, plan, "RECREATE", recreate)
+        recreated = _run_commands(spark, plan, "RECREATE", recreate)
+        external = recreated if external is None else external.unionByName(recreated)
         ext_rows = _outcome_rows(spark, external, False, batch_id, execution_time)
         if adopted is not None:
             ext_rows = ext_rows.unionByName(adopted)
