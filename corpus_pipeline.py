@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text again."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    tokens = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
-    return tokens.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
+    return byte_bpe.encode_and_decode(docs, ranks).select(
+        "doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
 
 STAGES = [

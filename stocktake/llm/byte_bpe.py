@@ -26,7 +26,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Contractions, then words, numbers and marks with the space before them, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONGEST_KEPT = 64
-MOST_KEPT = 400_000
+MOST_KEPT = 150_000
 
 # One character for each byte, none of them white space or special to sentencepiece.
 BYTE_CHARACTERS = "".join(chr(0x100 + byte) for byte in range(256))
@@ -122,6 +122,32 @@ def encoder(rank_lines: str) -> Encoder:
     return Encoder(parse_ranks(rank_lines))
 
 
+def _encode(batches: Iterator[pa.RecordBatch], rank_lines: str) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        ids = encoder(rank_lines).encode([text or "" for text in batch.column("text").to_pylist()])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], rank_lines: str) -> Iterator[pa.RecordBatch]:
+    ranks = parse_ranks(rank_lines)
+    vocabulary = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        vocabulary[rank] = token
+    joined = np.frombuffer(b"".join(vocabulary), np.uint8)
+    lengths = np.array([len(token) for token in vocabulary])
+    starts = np.cumsum(lengths) - lengths
+    for batch in small_batches(batches, "ids"):
+        decoded = []
+        for _, data, bounds in slices(batch.column("ids")):
+            ids = data.view("<u4")
+            ends = np.concatenate([[0], np.cumsum(lengths[ids])])
+            places = np.repeat(starts[ids] - ends[:-1], lengths[ids]) + np.arange(ends[-1])
+            text, cuts = joined[places].tobytes(), ends[bounds // 4]
+            decoded += [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
+                                         [*batch.schema.names, "decoded"])
+
+
 def encode_documents(docs: DataFrame, rank_lines: str) -> DataFrame:
     """``docs`` with ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit numbers.
 
@@ -130,45 +156,26 @@ def encode_documents(docs: DataFrame, rank_lines: str) -> DataFrame:
     empty tables pass through; an ``ids`` column that ``docs`` has is replaced.
     """
     docs = docs.drop("ids")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids = encoder(rank_lines).encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"])
-
-    return docs.mapInArrow(encode, docs.withColumn("ids", F.lit(b"")).schema)
+    return docs.mapInArrow(lambda batches: _encode(batches, rank_lines), docs.withColumn("ids", F.lit(b"")).schema)
 
 
 def decode_documents(tokens: DataFrame, rank_lines: str) -> DataFrame:
     """``tokens`` with ``decoded``: the bytes that ``ids`` stand for; null ids give none."""
     tokens = tokens.drop("decoded")
+    return tokens.mapInArrow(lambda batches: _decode(batches, rank_lines),
+                             tokens.withColumn("decoded", F.lit(b"")).schema)
+
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = parse_ranks(rank_lines)
-        vocabulary = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            vocabulary[rank] = token
-        joined = np.frombuffer(b"".join(vocabulary), np.uint8)
-        lengths = np.array([len(token) for token in vocabulary])
-        starts = np.cumsum(lengths) - lengths
-        for batch in batches:
-            decoded = []
-            for _, data, bounds in slices(batch.column("ids")):
-                ids = data.view("<u4")
-                ends = np.concatenate([[0], np.cumsum(lengths[ids])])
-                places = np.repeat(starts[ids] - ends[:-1], lengths[ids]) + np.arange(ends[-1])
-                text, cuts = joined[places].tobytes(), ends[bounds // 4]
-                decoded += [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
-
-    return tokens.mapInArrow(decode, tokens.withColumn("decoded", F.lit(b"")).schema)
+def encode_and_decode(docs: DataFrame, rank_lines: str) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, by both of the above in one pass."""
+    docs = docs.drop("ids", "decoded")
+    return docs.mapInArrow(lambda batches: _decode(_encode(batches, rank_lines), rank_lines),
+                           docs.withColumns({"ids": F.lit(b""), "decoded": F.lit(b"")}).schema)
 
 
 def token_digests(docs: DataFrame, rank_lines: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of what they decode to."""
-    tokens = encode_documents(docs.select("doc_id", "text"), rank_lines).drop("text")
-    return decode_documents(tokens, rank_lines).select(
+    return encode_and_decode(docs.select("doc_id", "text"), rank_lines).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -3,10 +3,10 @@
 A sketch throws all shingles of a text into its bins, round after round, until
 every bin is filled; the smallest hash of the first round that reaches a bin
 stays.  Later rounds aim at one bin each, so even a single shingle fills all.
-Texts that agree on all bins of a band are compared by their whole shingle
-sets.  Texts with equal sets are one node from the start.  In a band's bucket
-texts are compared with its first text; only those that this leaves in
-different components are compared with each other.
+Texts that agree on all bins of a band meet in a bucket and are compared by
+their whole shingle sets.  Texts with equal sets are one node from the start.
+Each text is compared with its buckets' first texts; only those that this
+leaves in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ BANDS, BINS_PER_BAND = 24, 4
 BINS = BANDS * BINS_PER_BAND
 SHINGLE_WORDS = 5
 PERCENT = 80
+BLOCK_TEXTS = 512
+MATRIX_COLUMNS = 1024
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +140,61 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
+def links_apart(led: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of different components (``root``) that are led by the same text (``first``).
+
+    The texts outside a group's largest component are compared with all of the
+    group, block by block, by counting shared shingles with matrix products.
+    Only links become rows, never the pairs compared.
+    """
+    sizes = led.groupBy("first", "root").agg(F.count("*").alias("size"))
+    groups = (sizes.groupBy("first").agg(F.sum("size").alias("members"), F.max("size").alias("most"),
+                                         F.max_by("root", F.struct("size", "root")).alias("largest"))
+              .where("members > most and members > 2")
+              .select("first", "largest", F.ceil(F.col("members") / BLOCK_TEXTS).cast("int").alias("blocks"),
+                      F.ceil((F.col("members") - F.col("most")) / BLOCK_TEXTS).cast("int").alias("other_blocks")))
+    placed = cut_lineage(led.join(groups, "first"))
+
+    def dealt(texts: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        return (texts.select("first", "node", "root", F.pmod(F.xxhash64("node"), F.col(own_blocks)).cast("int").alias(own),
+                             F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)).alias(other))
+                .join(sets, "node")
+                .select(*(F.col(c).alias(c) for c in ("first", "block", "other_block", "node", "root", "shingles")))
+                .groupBy("first", "block", "other_block"))
+
+    def compare(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if not len(some) or not len(others):
+            return pd.DataFrame({"a": [], "b": []})
+        shared, sizes = shared_shingles(*([np.frombuffer(own, np.uint64) for own in side["shingles"]]
+                                          for side in (some, others)))
+        close = 100 * shared >= percent * (sizes - shared)
+        a, b = np.nonzero(close & (some["root"].to_numpy()[:, None] != others["root"].to_numpy()))
+        return pd.DataFrame({"a": some["node"].to_numpy()[a], "b": others["node"].to_numpy()[b]})
+
+    return (dealt(placed.where("root != largest"), "other_block", "other_blocks", "block", "blocks")
+            .cogroup(dealt(placed, "block", "blocks", "other_block", "other_blocks"))
+            .applyInPandas(compare, "a long, b long"))
+
+
+def shared_shingles(some: list[np.ndarray], others: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of sets from two lists: how many shingles both have, and the sum of their sizes."""
+    sizes = [np.array([len(own) for own in side]) for side in (some, others)]
+    known, place, times = np.unique(np.concatenate([*some, *others]), return_inverse=True, return_counts=True)
+    rank = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[place]  # shingles of one text alone don't matter
+    columns = np.split(rank, [sizes[0].sum()])
+    rows = [np.repeat(np.arange(len(size)), size) for size in sizes]
+    shared = np.zeros((len(some), len(others)))
+    for first in range(0, int((times > 1).sum()), MATRIX_COLUMNS):
+        parts = []
+        for side in (0, 1):
+            here = (columns[side] >= first) & (columns[side] < first + MATRIX_COLUMNS)
+            part = np.zeros((len(sizes[side]), MATRIX_COLUMNS), np.float32)
+            part[rows[side][here], columns[side][here] - first] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return shared, sizes[0][:, None] + sizes[1]
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The group of near-duplicates that each document is in.
 
@@ -158,9 +216,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     nodes = cut_lineage(sketched.where("n_shingles > 0").groupBy(*same_set)
                         .agg(F.min_by("bands", ROW).alias("bands"), F.min(ROW).alias("node")))
     banded = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    buckets = (banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members"))
-               .where("members > 1").drop("members"))
-    members = cut_lineage(banded.join(buckets, "band"))
+    shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band")
+    # A bucket's first text is the one that shares most buckets with most others: the original rather than an edit of it.
+    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
+    shared = cut_lineage(shared.drop("members").join(company, "node"))
+    members = cut_lineage(shared.drop("company").join(
+        shared.groupBy("band").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("first")), "band"))
     sets = cut_lineage(document_sets(
         rows.join(members.select(F.col("node")).distinct(), F.col(ROW) == F.col("node")), shingle_words))
 
@@ -180,17 +241,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     links = cut_lineage(links.unionAll(linked(apart.select("a", "b"), sets, percent)))
     roots = cut_lineage(components(links))
 
-    # What is left: texts that met in a bucket, but neither is its first, and that no links join yet.
-    placed = rooted(members, "node", "root")
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    placed = placed.join(mixed.select("band"), "band", "left_semi").where("node != first")
-    left, right = (placed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "n_shingles")))
-                   for side in "ab")
-    pairs = (left.join(right, "band")
-             .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-                    & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")))
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    roots = components(links.unionAll(linked(pairs, sets, percent)))
+    # What is left: texts that share a bucket's first text, but neither is it, and that no links join yet.
+    led = rooted(leaders.select("node", "first").unionAll(leaders.select(F.col("first").alias("node"), "first").distinct()),
+                 "node", "root")
+    roots = components(links.unionAll(links_apart(led, sets, percent)))
 
     placed = rooted(sketched.join(nodes.select(*same_set, "node"), same_set, "left")
                     .withColumn("node", F.coalesce("node", ROW)), "node", "root")

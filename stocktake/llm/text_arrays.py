@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over an Arrow batch's own bytes.
 
 A batch of texts is one run of UTF-8 bytes.  It is worked through in slices of
-a few megabytes, so memory stays bounded by the slice or by one long text, and
+half a megabyte, so memory stays bounded by the slice or by one long text, and
 no Python object is made per word.
 """
 
@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 ROW = "__row"
 
 # Bytes that separate words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -47,14 +47,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-@cache
+@lru_cache(1)
 def _power_tables(log_size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(_BASE, 1 << log_size), _powers(_UNBASE, 1 << log_size)
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for each span, whatever its place."""
-    up, down = _power_tables(max(16, int(len(values)).bit_length()))
+    up, down = _power_tables(max(19, int(len(values) - 1).bit_length()) if len(values) else 19)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
