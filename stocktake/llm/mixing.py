@@ -21,7 +21,7 @@ from stocktake.llm.text_arrays import ROW, with_row, word_counts
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-BLOCK_WORDS = 64
+BLOCK_WORDS = 16
 SHARD_WORDS = 1 << 20
 
 
