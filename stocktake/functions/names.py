@@ -10,9 +10,14 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim(c) -> Column:
+    """Without white space at both ends; NULL stays NULL."""
+    return F.btrim(col(c), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def trim_lower(c) -> Column:
-    """Trim spaces at both ends and lower-case; NULL stays NULL."""
-    return F.lower(F.trim(col(c)))
+    """Trim white space at both ends and lower-case; NULL stays NULL."""
+    return F.lower(trim(c))
 
 
 def join_parts(*parts) -> Column:

@@ -95,7 +95,7 @@ def annotate(toks: DataFrame, keys: list) -> DataFrame:
          .withColumn("depth_after", F.sum("paren").over(run))
          .withColumn("depth", F.col("depth_after") - F.col("paren"))
          .withColumn("off", F.coalesce(F.sum(F.length("full")).over(before), F.lit(0)))
-         .withColumn("trail", F.substring("full", F.length(tok) + 1, 1 << 30))
+         .withColumn("trail", F.substr(F.col("full"), F.length(tok) + 1))
          .withColumn("next_raw", F.lead(tok).over(w)))
     is_body_as = ((F.col("kind") == "name") & (F.col("up") == "AS") & (F.col("depth") == 0)
                   & ((F.col("trail") != "") | (F.col("next_raw") == "(")))
@@ -111,6 +111,7 @@ def significant(t: DataFrame, keys: list) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("pos")
     s = (s.withColumn("sidx", F.row_number().over(w))
          .withColumn("prev_sig", F.lag("up").over(w))
+         .withColumn("prev_sig_2", F.lag("up", 2).over(w))
          .withColumn("next_sig", F.lead("up").over(w))
          .withColumn("inner_depth", F.when(F.col("tok") == "(", F.col("depth_after")).otherwise(F.col("depth"))))
     by_depth = Window.partitionBy(*keys, "inner_depth").orderBy("pos")
@@ -119,13 +120,17 @@ def significant(t: DataFrame, keys: list) -> DataFrame:
     s = s.withColumn("scope_open", F.coalesce(opener, F.lit(-1)))
     # The last clause keyword at this depth belongs to the current scope exactly
     # when it has the same opener: scopes at one depth follow each other.
-    is_clause = (F.col("kind") == "name") & F.col("up").isin(*CLAUSE_KEYWORDS)
+    # FROM in "IS DISTINCT FROM" starts none; LATERAL VIEW ends the list of relations.
+    is_clause = (F.col("kind") == "name") & (
+        (F.col("up").isin(*CLAUSE_KEYWORDS) & ~((F.col("up") == "FROM") & F.coalesce(F.col("prev_sig") == "DISTINCT", F.lit(False))))
+        | ((F.col("up") == "LATERAL") & F.coalesce(F.col("next_sig") == "VIEW", F.lit(False))))
     before = by_depth.rowsBetween(Window.unboundedPreceding, -1)
     kw = F.last(F.when(is_clause, F.struct(F.col("scope_open").alias("o"), F.col("up").alias("k"))),
                 ignorenulls=True).over(before)
     return (s.withColumn("_kw", kw)
             .withColumn("clause", F.when(F.col("_kw.o") == F.col("scope_open"), F.col("_kw.k")))
-            .drop("_kw"))
+            .drop("_kw")
+            .withColumn("prev_clause", F.lag("clause").over(w)))
 
 
 def scope_closes(s: DataFrame, keys: list) -> DataFrame:
@@ -145,10 +150,15 @@ def name_parts(tok: Column) -> Column:
 def reference_tokens(s: DataFrame) -> DataFrame:
     """Significant name tokens in the body that name a relation read by the query.
 
-    A relation follows FROM or JOIN, or a comma while FROM is the current
-    clause of its scope; a name followed by '(' is a function call.
+    A relation follows FROM or JOIN, a parenthesis that opens a join there, or
+    a comma while FROM is the current clause of its scope; a name followed by
+    '(' is a function call.  FROM in ``IS DISTINCT FROM``, or inside parentheses
+    without a SELECT before it, as in ``extract(YEAR FROM t)``, reads nothing.
     """
-    after_from = F.col("prev_sig").isin("FROM", "JOIN")
+    in_expression = (F.col("prev_sig") == "FROM") & (
+        F.coalesce(F.col("prev_sig_2") == "DISTINCT", F.lit(False)) | ((F.col("depth") > 0) & F.col("prev_clause").isNull()))
+    after_from = (F.col("prev_sig").isin("FROM", "JOIN") & ~in_expression) | (
+        (F.col("prev_sig") == "(") & F.coalesce(F.col("prev_sig_2").isin("FROM", "JOIN"), F.lit(False)))
     after_comma = (F.col("prev_sig") == ",") & (F.col("clause") == "FROM")
     return s.where((F.col("kind") == "name") & (F.col("pos") > F.col("body_pos"))
                    & (after_from | after_comma)
@@ -165,9 +175,9 @@ def cte_definitions(s: DataFrame, keys: list) -> DataFrame:
     later = Window.partitionBy(*k, "depth").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
     s2 = s.withColumn("body_open", F.last(F.when(after_as, F.col("pos")), ignorenulls=True).over(later))
     starts_cte = ((F.col("kind") == "name") & (F.col("pos") > F.col("body_pos"))
-                  & ((F.col("prev_sig") == "WITH") | ((F.col("prev_sig") == ",") & (F.col("clause") == "WITH")))
+                  & (F.col("prev_sig").isin("WITH", "RECURSIVE") | ((F.col("prev_sig") == ",") & (F.col("clause") == "WITH")))
                   & ((F.col("next_sig") == "AS") | (F.col("next_sig") == "(")))
-    ctes = s2.where(starts_cte).select(*k, F.lower(F.col("tok")).alias("cte_name"), F.col("pos").alias("cte_pos"),
+    ctes = s2.where(starts_cte).select(*k, F.lower(F.element_at(name_parts(F.col("tok")), 1)).alias("cte_name"), F.col("pos").alias("cte_pos"),
                                         "body_open", F.col("scope_open").alias("with_open"))
     closes = scope_closes(s, k)
     body = closes.select(*k, F.col("scope_open").alias("body_open"), F.col("close").alias("body_close"))

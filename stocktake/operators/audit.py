@@ -324,10 +324,9 @@ def sync_intervals(log: DataFrame, block_size: int = 4096) -> DataFrame:
     tb = real_runs(log).groupBy("source_table", "batch_id").agg(F.min("execution_time").alias("t"))
     # Microseconds since a fixed instant, on the stored wall-clock values: no
     # session time zone (and so no daylight-saving shift) enters the gaps.
-    secs = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)").cast("double") / 1e6
-    tb = tb.withColumn("secs", secs)
-    prev = previous_in_group(tb, ["source_table"], "batch_id", "secs", "prev_secs", block_size=block_size)
-    gaps = prev.withColumn("gap", F.when(F.col("prev_secs_exists"), F.col("secs") - F.col("prev_secs")))
+    tb = tb.withColumn("micros", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', t)"))
+    prev = previous_in_group(tb, ["source_table"], "batch_id", "micros", "prev_micros", block_size=block_size)
+    gaps = prev.withColumn("gap", F.when(F.col("prev_micros_exists"), F.col("micros") - F.col("prev_micros")) / 1e6)
     agg = gaps.groupBy("source_table").agg(
         F.count(F.lit(1)).alias("batches"), F.min("gap").alias("min_gap"),
         F.max("gap").alias("max_gap"), F.avg("gap").alias("avg_gap"))

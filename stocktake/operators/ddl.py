@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions import routes
-from stocktake.functions.names import drop_first_part, join_parts, quote_part, quoted_name, trim_lower
+from stocktake.functions.names import drop_first_part, join_parts, quote_part, quoted_name, trim, trim_lower
 from pyspark import StorageLevel
 from stocktake.functions.sql_text import (annotate, cte_definitions, name_parts, reference_tokens,
                                           shadowed_by_cte, significant, tokenize)
@@ -56,7 +56,7 @@ def normalize_view_ddl(object_ddl: DataFrame, text: ViewText | None = None) -> D
     offs = text.tokens.groupBy(*KEYS).agg(F.min("body_off").alias("body_off"))
     j = text.views.join(offs, KEYS, "left")
     view_name = drop_first_part("full_name")
-    body = F.substring(F.col("ddl"), F.col("body_off") + 1, 1 << 30)
+    body = F.substr(F.col("ddl"), F.col("body_off") + 1)
     ddl = F.when(F.col("body_off").isNotNull(), F.concat(F.lit("CREATE VIEW "), view_name, F.lit(" "), body))
     return j.select("full_name", view_name.alias("view_name"), ddl.alias("ddl"))
 
@@ -91,8 +91,8 @@ def target_lookup(inventory: DataFrame, view_only: bool = False, with_catalog: b
     inv = inventory.where(routes.is_view()) if view_only else inventory
     parts = ["source_catalog", "source_database", "source_table"] if with_catalog else ["source_database", "source_table"]
     key = F.concat_ws(".", *[F.coalesce(trim_lower(p), F.lit("")) for p in parts])
-    triple = F.struct(F.trim("target_catalog").alias("tc"), F.trim("target_database").alias("td"),
-                      F.trim("target_table").alias("tt"))
+    triple = F.struct(trim("target_catalog").alias("tc"), trim("target_database").alias("td"),
+                      trim("target_table").alias("tt"))
     return inv.groupBy(key.alias("key")).agg(F.min(triple).alias("target"))
 
 
@@ -153,7 +153,9 @@ def view_column_lists(object_ddl: DataFrame, text: ViewText | None = None) -> Da
     """Column names and comments from each view header's column list, so aliases survive."""
     s = view_text(object_ddl, text).sig
     head = s.where(F.col("body_pos").isNull() | (F.col("pos") < F.col("body_pos")))
-    name_tok = (head.where((F.col("kind") == "name") & (F.col("prev_sig") == "VIEW"))
+    named = ((F.col("prev_sig") == "VIEW") & ~((F.col("up") == "IF") & (F.col("next_sig") == "NOT"))) | (
+        (F.col("prev_sig") == "EXISTS") & (F.col("prev_sig_2") == "NOT"))
+    name_tok = (head.where((F.col("kind") == "name") & named)
                 .groupBy(*KEYS).agg(F.min("sidx").alias("name_sidx")))
     # The list must follow the view name directly (only whitespace between them).
     lists = (head.join(name_tok, KEYS)
@@ -182,7 +184,7 @@ def retarget_table_ddl(object_ddl: DataFrame, inventory: DataFrame) -> DataFrame
     j = hive.join(tables, KEYS)
     ddl = F.col("ddl")
     ok = (ddl.startswith("CREATE TABLE ") | ddl.startswith("CREATE EXTERNAL TABLE ")) & (F.instr(ddl, "(") > 0)
-    rest = F.substring(ddl, F.instr(ddl, "(") + 1, 1 << 30)
+    rest = F.substr(ddl, F.instr(ddl, "(") + 1)
     new = F.concat(F.lit("CREATE TABLE "), F.col("target_table"), F.lit(" ("), rest)
     return j.select(F.col("full_name").alias("source_table"), "target_table",
                     F.when(ok, "RECREATE").otherwise("ERROR").alias("action"),

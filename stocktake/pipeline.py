@@ -14,7 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.functions.names import join_parts
+from stocktake.functions.names import join_normalised, join_parts
+from stocktake.functions.routes import is_view
 from stocktake.operators import audit, ddl, lineage, routing
 from stocktake.operators.tables import (adopt_external_table, append_log, clone_table, compact_table,
                                         ensure_log_table, split_name)
@@ -38,7 +39,7 @@ def physical_name(name: str, aliases=None) -> str:
 
 
 def _error_text(exc: Exception) -> str:
-    return str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
 
 
 def check_run(inventory: DataFrame, owner: str) -> None:
@@ -54,7 +55,8 @@ def check_run(inventory: DataFrame, owner: str) -> None:
 def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delta",)) -> DataFrame:
     """Every inventory row of a real run with its route, action, command, target and view level."""
     null = F.lit(None).cast("string")
-    ext = plan_external(inventory, dry_run=False)
+    tables = inventory.where(~F.coalesce(is_view(), F.lit(False)))  # a view is created, wherever its row says it lies
+    ext = plan_external(tables, dry_run=False)
     hive_ddl = ddl.retarget_table_ddl(object_ddl, inventory).select(
         "source_table", "target_table", F.col("ddl").alias("recreate_ddl"))
     ext = (ext.join(hive_ddl, ["source_table", "target_table"], "left")
@@ -64,7 +66,7 @@ def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delt
            .select("source_table", "target_table", "table_location", "table_type", "table_provider",
                    F.lit("EXTERNAL").alias("route"), "action", "command", null.alias("status"),
                    null.alias("description"), F.lit(None).cast("int").alias("level")))
-    man = plan_managed(inventory, cloneable)
+    man = plan_managed(tables, cloneable)
     man = man.select("source_table", "target_table", "table_location", "table_type", "table_provider",
                      F.lit("MANAGED").alias("route"), "action",
                      F.when(F.col("action") == "CLONE",
@@ -77,12 +79,11 @@ def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delt
     edges = cut_lineage(ddl.view_dependencies(object_ddl, text))
     levels = lineage.view_levels(views, edges)
     pv = ddl.plan_views(object_ddl, inventory, text).withColumn("key", F.lower(drop_catalog("source_table")))
-    view_rows = (routing.route_views(inventory).join(inventory, ["source_catalog", "source_database", "source_table"])
+    view_rows = (inventory.where(is_view())
                  .select(join_parts("source_catalog", "source_database", "source_table").alias("source_table"),
                          join_parts("target_catalog", "target_database", "target_table").alias("target_table"),
                          "table_location", "table_type", "table_provider",
-                         F.concat_ws(".", F.lower(F.trim("source_database")), F.lower(F.trim("source_table"))).alias("key"))
-                 .distinct())
+                         join_normalised("source_database", "source_table").alias("key")))
     vj = (view_rows.join(pv.select("key", F.col("action").alias("pv_action"), F.col("command").alias("pv_command"),
                                    F.col("status").alias("pv_status"), F.col("description").alias("pv_description")),
                          "key", "left")

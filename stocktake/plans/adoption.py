@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.functions.names import trim
+
 from stocktake.operators.storage import data_files, discover_partitions
 from stocktake.plans.actions import plan_external
 
@@ -24,7 +26,7 @@ def adoption_plan(inventory: DataFrame, files: DataFrame, dry_run: bool = True)
              .agg(F.count(F.lit(1)).alias("partitions")))
     counts = (data_files(files).groupBy(F.col("location").alias("table_location"))
               .agg(F.count(F.lit(1)).alias("data_files"), F.sum("size_bytes").alias("data_bytes")))
-    fmt = F.lower(F.coalesce(F.nullif(F.trim("table_provider"), F.lit("")), F.lit("parquet")))
+    fmt = F.lower(F.coalesce(F.nullif(trim("table_provider"), F.lit("")), F.lit("parquet")))
     command = F.concat(F.lit("CREATE TABLE "), F.col("target_table"), F.lit(" USING "), fmt,
                        F.lit(" LOCATION '"), F.replace(F.col("table_location"), F.lit("'"), F.lit("\\'")), F.lit("'"))
     j = plan.join(counts, "table_location", "left").join(parts, "table_location", "left")

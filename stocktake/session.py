@@ -44,9 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, registered with the SparkContext.
 
-    On a cluster it must be shared storage named by ``spark.checkpoint.dir``.
-    Only a local-mode session without the setting gets a folder of its own,
-    since there every task runs on this machine.
+    ``spark.checkpoint.dir`` names it.  Without that setting it lies in the
+    warehouse folder, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,10 +53,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
-        import tempfile
-        folder = tempfile.mkdtemp(prefix="stocktake-checkpoints-")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 

@@ -1,5 +1,7 @@
 """View text cases with expected results written out by hand; all definitions are made up for the test."""
 
+import pytest
+
 from stocktake.operators import ddl
 from tests import helpers as h
 
@@ -69,3 +71,25 @@ def test_view_outside_its_target_catalog_is_rejected(spark):
          "target_table": "v"}])
     r = ddl.plan_views(views, inv).first()
     assert (r.action, r.status, r.description, r.command) == ("REJECT", "ERROR", "DDL malformatted.", "")
+
+
+@pytest.mark.parametrize(("body", "reads"), [
+    ("SELECT extract(YEAR FROM t.ts) AS y FROM b.one t", ["b.one"]),
+    ("SELECT x.id IS DISTINCT FROM x.k, x.v FROM b.one x", ["b.one"]),
+    ("SELECT k, v FROM b.one LATERAL VIEW explode(m) q AS k, v", ["b.one"]),
+    ("WITH `c1` AS (SELECT * FROM b.one) SELECT * FROM c1", ["b.one"]),
+    ("WITH RECURSIVE rr AS (SELECT * FROM b.one) SELECT * FROM rr", ["b.one"]),
+    ("SELECT * FROM (b.one JOIN b.two ON true)", ["b.one", "b.two"]),
+])
+def test_what_counts_as_a_reference(spark, body, reads):
+    views = spark.createDataFrame(
+        [("hive_metastore.a.v", "a", "VIEW", f"CREATE VIEW a.v AS {body}", None)],
+        "full_name string, namespace string, kind string, ddl string, captured_at timestamp_ntz")
+    assert sorted(row.dependency for row in ddl.view_dependencies(views).collect()) == reads
+
+
+def test_column_list_after_if_not_exists(spark):
+    views = spark.createDataFrame(
+        [("hive_metastore.a.i", "a", "VIEW", "CREATE VIEW IF NOT EXISTS a.i (x, y) AS SELECT 1, 2", None)],
+        "full_name string, namespace string, kind string, ddl string, captured_at timestamp_ntz")
+    assert [row.col_name for row in ddl.view_column_lists(views).orderBy("col_pos").collect()] == ["x", "y"]
