@@ -174,6 +174,21 @@ def view_column_lists(object_ddl: DataFrame, text: ViewText | None = None) -> Da
             .select(*KEYS, F.col("col_pos").cast("int").alias("col_pos"), "col_name", "col_comment"))
 
 
+def keep_column_lists(commands: DataFrame, object_ddl: DataFrame, text: ViewText | None = None) -> DataFrame:
+    """``plan_views`` rows whose commands name the view's columns, with their comments, as its header did."""
+    item = F.concat(F.lit("`"), F.replace("col_name", F.lit("`"), F.lit("``")), F.lit("`"),
+                    F.coalesce(F.concat(F.lit(" COMMENT '"), F.regexp_replace("col_comment", r"(?<!\\)'", r"\\'"),
+                                        F.lit("'")), F.lit("")))
+    lists = (view_column_lists(object_ddl, text).groupBy(F.col("full_name").alias("source_table"))
+             .agg(F.array_sort(F.collect_list(F.struct("col_pos", item.alias("item")))).alias("items"))
+             .select("source_table", F.array_join("items.item", ", ").alias("columns")))
+    header = F.regexp_extract("command", r"^CREATE OR REPLACE VIEW (?:`(?:[^`]|``)*`|[^`\s])+ ", 0)
+    named = F.concat(header, F.lit("("), F.col("columns"), F.lit(") "), F.substr("command", F.length(header) + 1))
+    return (commands.join(lists, "source_table", "left")
+            .withColumn("command", F.when(F.col("columns").isNotNull() & (header != ""), named).otherwise(F.col("command")))
+            .drop("columns"))
+
+
 def retarget_table_ddl(object_ddl: DataFrame, inventory: DataFrame) -> DataFrame:
     """Point each Hive-format external table's definition at its target name, keeping the rest."""
     tables = current_definitions(object_ddl, "TABLE")

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.names import join_normalised, join_parts
-from stocktake.functions.routes import is_view
+from stocktake.functions.routes import is_external, is_view
 from stocktake.operators import audit, ddl, lineage, routing
 from stocktake.operators.tables import (adopt_external_table, append_log, clone_table, compact_table,
-                                        ensure_log_table, split_name)
+                                        drop_registration, ensure_database, ensure_log_table, restore_compaction,
+                                        split_name)
 from stocktake.plans.actions import (dry_run_log_rows, log_rows, plan_external, plan_managed,
                                      with_log_columns)
 from stocktake.session import cut_lineage
@@ -78,7 +80,8 @@ def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delt
     text = ddl.ViewText(object_ddl)
     edges = cut_lineage(ddl.view_dependencies(object_ddl, text))
     levels = lineage.view_levels(views, edges)
-    pv = ddl.plan_views(object_ddl, inventory, text).withColumn("key", F.lower(drop_catalog("source_table")))
+    pv = ddl.keep_column_lists(ddl.plan_views(object_ddl, inventory, text), object_ddl, text)
+    pv = pv.withColumn("key", F.lower(drop_catalog("source_table")))
     view_rows = (inventory.where(is_view())
                  .select(join_parts("source_catalog", "source_database", "source_table").alias("source_table"),
                          join_parts("target_catalog", "target_database", "target_table").alias("target_table"),
@@ -151,6 +154,32 @@ def _outcome_rows(spark, outcomes: DataFrame, dry_run, batch_id, execution_time)
     return with_log_columns(outcomes, dry_run, batch_id, execution_time)
 
 
+DEFINITIONS = "full_name string, namespace string, kind string, ddl string, captured_at timestamp_ntz"
+
+
+def capture_definitions(spark: SparkSession, inventory: DataFrame, captured_at) -> DataFrame:
+    """The catalog's own definition of every view and Hive-format external table of ``inventory``.
+
+    An object that the catalog cannot describe has no row, so that its plan row
+    says that no definition was captured.
+    """
+    view = F.coalesce(is_view(), F.lit(False))
+    name = F.when(view, join_normalised("source_catalog", "source_database", "source_table")).otherwise(
+        join_parts("source_catalog", "source_database", "source_table"))
+    wanted = (inventory.where(view | (is_external() & (F.col("table_provider") == "hive")))
+              .select(name.alias("full_name"), F.trim("source_database").alias("namespace"),
+                      F.when(view, "VIEW").otherwise("TABLE").alias("kind")).distinct())
+    found = RowSink(spark, DEFINITIONS, "definitions")
+    for r in wanted.toLocalIterator():
+        form = "" if r.kind == "VIEW" else " AS SERDE"
+        try:
+            text = spark.sql(f"SHOW CREATE TABLE {physical_name(r.full_name)}{form}").first()[0]
+        except AnalysisException:
+            continue
+        found.add((r.full_name, r.namespace, r.kind, text, captured_at))
+    return found.frame()
+
+
 def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: str, dry_run: bool = True, *,
             replies: DataFrame | None = None, object_ddl: DataFrame | None = None, execution_time=None,
             cloneable=("delta",), batch_id: int | None = None, resume: bool = False,
@@ -161,11 +190,12 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
     ``replies`` are the target catalog's answers to adopt statements, keyed by
     source and target name; without them each location is checked or
     registered directly.  ``object_ddl`` holds captured definitions for
-    re-creating Hive tables and views.
+    re-creating Hive tables and views; without it they are read from the catalog.
     """
     inventory = cut_lineage(load_inventory(spark, inventory_query))
     check_run(inventory, owner)
     ensure_log_table(spark, log_table)
+    restore_compaction(spark, log_table)
     if batch_id is None:
         if resume:
             raise ValueError("resuming a run needs its batch_id")
@@ -188,7 +218,7 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
             rows = _outcome_rows(spark, checked, True, batch_id, execution_time).unionByName(noted)
         append_log(rows, log_table)
     else:
-        ddl_rows = object_ddl if object_ddl is not None else spark.createDataFrame([], MIGRATION_LOG_DDL)
+        ddl_rows = object_ddl if object_ddl is not None else capture_definitions(spark, inventory, execution_time)
         plan = cut_lineage(migration_plan(inventory, ddl_rows, cloneable))
         # External phase.
         external = None
@@ -208,6 +238,9 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
         def recreate(r):
             if r.command is None:
                 raise ValueError("No definition captured for " + r.source_table)
+            target = physical_name(r.target_table)
+            ensure_database(spark, target)
+            drop_registration(spark, target)
             spark.sql(r.command)
             return "SUCCESS", f"Table {r.target_table} created"
 
@@ -230,6 +263,7 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
         # View phase, in level order; views that cannot be ordered or planned are logged as errors.
 
         def create_view(r):
+            ensure_database(spark, physical_name(r.target_table))
             spark.sql(r.command)
             return "SUCCESS", f"View {r.target_table} created"
 
@@ -245,6 +279,3 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
     if with_owners:
         return report, audit.ownership_worklist(spark.table(log_table), batch_id, owner)
     return report
-
-
-MIGRATION_LOG_DDL = "full_name string, namespace string, kind string, ddl string, captured_at timestamp_ntz"

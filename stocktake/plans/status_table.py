@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktake.operators.audit import latest_status
-from stocktake.operators.tables import ensure_table, quote
+from stocktake.operators.tables import ensure_table, properties, set_property
+from stocktake.session import cut_lineage
 
 STATUS = T.StructType([
     T.StructField("source_table", T.StringType()), T.StructField("target_table", T.StringType()),
@@ -18,11 +19,15 @@ STATUS_COLUMNS = [f.name for f in STATUS.fields]
 WATERMARK = "stocktake.merged_through_batch"
 
 
+REWRITING = "stocktake.rewriting"
+
+
 def merged_through(spark: SparkSession, table: str) -> int | None:
-    for row in spark.sql(f"SHOW TBLPROPERTIES {quote(table)}").collect():
-        if row[0] == WATERMARK:
-            return int(row[1])
-    return None
+    """The last merged batch; None for a new table, or one whose last rewrite didn't finish."""
+    known = properties(spark, table)
+    if known.get(REWRITING) == "true" or WATERMARK not in known:
+        return None
+    return int(known[WATERMARK])
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -35,24 +40,22 @@ def newest(rows: DataFrame) -> DataFrame:
 def status_merge(spark: SparkSession, log: DataFrame, table: str, through_batch: int) -> DataFrame:
     """Merge real attempts of batches after the table's watermark up to ``through_batch``.
 
-    Each batch is merged at most once: the watermark is stored as a table
-    property after the rewrite, and merging the same batches again gives the
-    same rows, so a rerun after a stop is safe.
+    ``log`` is the whole log.  Each batch is merged at most once: the last one
+    is kept as a table property.  The table is marked while it is rewritten; if
+    a run stops there, the next one builds the table from the log again.
     """
     ensure_table(spark, table, STATUS)
     done = merged_through(spark, table)
     if done is not None and through_batch <= done:
         return spark.table(table)
-    window = F.col("batch_id") <= F.lit(through_batch)
+    merged = latest_status(log.where(F.col("batch_id") <= F.lit(through_batch))).select(*STATUS_COLUMNS)
     if done is not None:
-        window = window & (F.col("batch_id") > F.lit(done))
-    incoming = latest_status(log.where(window))
-    merged = newest(spark.table(table).unionByName(incoming.select(*STATUS_COLUMNS)))
-    staging = f"{table}__merge"
-    spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
-    merged.write.format("parquet").saveAsTable(staging)
-    spark.table(staging).write.mode("overwrite").insertInto(table)
-    spark.sql(f"ALTER TABLE {quote(table)} SET TBLPROPERTIES ('{WATERMARK}' = '{through_batch}')")
-    spark.sql(f"DROP TABLE {quote(staging)}")
+        later = latest_status(log.where((F.col("batch_id") <= F.lit(through_batch)) & (F.col("batch_id") > F.lit(done))))
+        merged = newest(spark.table(table).unionByName(later.select(*STATUS_COLUMNS)))
+    merged = cut_lineage(merged)
+    set_property(spark, table, REWRITING, "true")
+    merged.write.mode("overwrite").insertInto(table)
+    set_property(spark, table, WATERMARK, str(through_batch))
+    set_property(spark, table, REWRITING, "false")
     spark.catalog.refreshTable(table)
     return spark.table(table)

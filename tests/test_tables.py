@@ -7,10 +7,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from stocktake.operators import audit
+from stocktake.operators import audit, tables
 from stocktake.operators.tables import adopt_external_table, clone_table, compact_table, files_per_partition
 from stocktake.pipeline import migrate
-from stocktake.plans.status_table import status_merge
+from stocktake.operators.tables import set_property
+from stocktake.plans.status_table import REWRITING, status_merge
 from stocktake.sources.tables import read_table
 from tests import helpers as h
 
@@ -62,6 +63,53 @@ def test_clone_refuses_self_and_unreadable_source(spark, db):
     assert _rows(spark.table(f"{db}.copy")) == _rows(spark.table(src))
 
 
+def test_failed_clone_leaves_the_target_alone(spark, db, scratch_dir):
+    """The damaged file is made up for the test."""
+    folder = os.path.join(scratch_dir, "damaged")
+    spark.range(6).repartition(2).write.parquet(folder)
+    spark.sql(f"CREATE TABLE {db}.damaged USING parquet LOCATION '{folder}'")
+    clone_table(spark, f"{db}.damaged", f"{db}.copy")
+    part = next(f for f in sorted(os.listdir(folder)) if f.startswith("part-"))
+    with open(os.path.join(folder, part), "wb") as f:
+        f.write(b"not parquet")
+    os.remove(os.path.join(folder, f".{part}.crc"))
+    spark.catalog.refreshTable(f"{db}.damaged")
+    with pytest.raises(Exception):
+        clone_table(spark, f"{db}.damaged", f"{db}.copy")
+    assert sorted(r.id for r in spark.table(f"{db}.copy").collect()) == list(range(6))
+    assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {db}").collect() if "__copy_" in r.tableName] == []
+
+
+def test_stopped_compaction_is_restored(spark, db, monkeypatch):
+    rows = spark.range(40).selectExpr("id", "CAST(id % 4 AS INT) AS p")
+    rows.repartition(5).write.format("parquet").partitionBy("p").saveAsTable(f"{db}.log")
+
+    def stop(*args):
+        for path in spark.table(f"{db}.log").where("p = 2").inputFiles():
+            os.remove(path.removeprefix("file://"))
+        raise RuntimeError("stopped between taking a partition away and replacing it")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_overwrite_partitions", stop)
+        with pytest.raises(RuntimeError):
+            compact_table(spark, f"{db}.log")
+    spark.catalog.refreshTable(f"{db}.log")
+    assert spark.table(f"{db}.log").count() == 30
+    assert _rows(compact_table(spark, f"{db}.log")) == _rows(rows)
+    assert set(files_per_partition(spark, f"{db}.log").values()) == {1}
+
+
+def test_compaction_never_adds_files(spark, db):
+    """Partitions whose size asks for several files get no more than they had."""
+    rows = spark.range(60000).selectExpr("id", "uuid() AS u", "CAST(id % 2 AS INT) AS p")
+    rows.repartition(5).write.format("parquet").partitionBy("p").saveAsTable(f"{db}.big")
+    before_rows, before = _rows(spark.table(f"{db}.big")), files_per_partition(spark, f"{db}.big")
+    out = compact_table(spark, f"{db}.big", target_file_bytes=500_000)
+    after = files_per_partition(spark, f"{db}.big")
+    assert _rows(out) == before_rows
+    assert all(after[k] < n for k, n in before.items())
+
+
 def test_compaction_reduces_files_and_keeps_rows(spark, db, base):
     log = read_table(spark, base, "migration_log").where("batch_id <= 60")
     log.repartition(6, F.rand(3)).write.format("parquet").partitionBy("batch_id").saveAsTable(f"{db}.log")
@@ -99,6 +147,30 @@ def test_status_merge_in_steps_equals_one_pass(spark, db, base):
     assert _rows(status_merge(spark, log, f"{db}.steps", top)) == _rows(once)
 
 
+def test_status_merge_recovers_from_a_stopped_rewrite(spark, db, base):
+    log = read_table(spark, base, "migration_log").where("batch_id <= 90")
+    status_merge(spark, log, f"{db}.status", 40)
+    # As a run leaves it that stops while it rewrites the table.
+    set_property(spark, f"{db}.status", REWRITING, "true")
+    spark.sql(f"TRUNCATE TABLE {db}.status")
+    assert _rows(status_merge(spark, log, f"{db}.status", 90)) == _rows(audit.latest_status(log))
+
+
+def test_real_run_reads_definitions_from_the_catalog_and_can_be_repeated(spark, db):
+    spark.range(5).selectExpr("id", "id * 2 AS v").write.format("parquet").saveAsTable(f"{db}.t")
+    spark.sql(f"CREATE VIEW {db}.v1 (id, doubled COMMENT 'it''s made up') AS SELECT id, v FROM {db}.t")
+    spark.sql(f"CREATE VIEW {db}.v2 AS SELECT doubled FROM {db}.v1")
+    dst = db + "_dst"
+    h.inventory(spark, [
+        {"source_database": db, "source_table": v, "target_catalog": "spark_catalog", "target_database": dst,
+         "target_table": v, "table_type": "VIEW", "table_provider": "", "table_location": ""}
+        for v in ("v1", "v2")]).createOrReplaceTempView("captured_inventory")
+    for _ in range(2):
+        out = migrate(spark, "SELECT * FROM captured_inventory", "owners", f"{db}.log", dry_run=False)
+        assert [(r.status, r.description) for r in out.collect() if r.status != "SUCCESS"] == []
+        assert sorted(r.doubled for r in spark.table(f"{dst}.v2").collect()) == [0, 2, 4, 6, 8]
+
+
 def _scratch_catalog(spark, db, scratch_dir):
     spark.range(5).selectExpr("id", "id * 2 AS v").write.format("parquet").saveAsTable(f"{db}.managed_t")
     ext = os.path.join(scratch_dir, "ext")
@@ -146,7 +218,8 @@ def test_migrate_real_and_dry_runs(spark, db, scratch_dir):
     assert spark.table(f"{dst}.ext_t").count() == 4
     assert sorted(r.id for r in spark.table(f"spark_catalog.{dst}.v2").collect()) == \
         sorted(r.id for r in spark.sql(f"SELECT id FROM {db}.managed_t UNION ALL SELECT id FROM {db}.ext_t").collect())
-    assert spark.table(f"{dst}.v1").columns == ["id", "v"]
+    assert spark.table(f"{dst}.v1").columns == ["id", "doubled"]
+    assert spark.table(f"{dst}.v1").schema["doubled"].metadata["comment"] == "made up"
 
 
 def test_migrate_aborts_before_writing(spark, db):
