@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocktake.llm.text_arrays import ROW, small_batches, with_row
+from stocktake.llm.text_arrays import ROW, SHARES, share, small_batches, with_row
 
 # A comment, an element whose content is no text, or a tag with its attributes.
 MARKUP = re.compile(
@@ -168,14 +168,18 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     pages = pages.drop("text")
     names = pages.columns
-    hosted = with_row(pages, *pages.columns).withColumn(
-        "host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")))
-    slotted = hosted.join(article_slots(hosted), "host", "left")
+    hosted = with_row(pages, *names).withColumns({
+        "__host": F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")), "__share": share(ROW)})
+    # A host may have most of the pages, so each of its shares gets a copy of the slot, which is one short path.
+    slots = article_slots(hosted.select(F.col("__host").alias("host"), ROW, "html")).select(
+        F.col("host").alias("__host"), F.col("slot").alias("__slot"),
+        F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("__share"))
+    slotted = hosted.join(slots, ["__host", "__share"], "left")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):
             texts = [extract(page or "", slot) for page, slot in zip(
-                batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True)]
+                batch.column("html").to_pylist(), batch.column("__slot").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.string())],
                                              [*names, "text"])
 

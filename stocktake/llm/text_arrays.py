@@ -13,11 +13,13 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
 ROW = "__row"
+# So many tasks can share the rows of one key.
+SHARES = 128
 
 # Bytes that separate words: space, tab, newline, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -34,6 +36,11 @@ def with_row(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias(ROW), *(docs[c] for c in columns))
 
 
+def share(column: str) -> Column:
+    """One of ``SHARES`` numbers, by which the rows of a frequent key are dealt to several tasks."""
+    return F.pmod(F.xxhash64(column), F.lit(SHARES)).cast("int")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit numbers that spreads every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

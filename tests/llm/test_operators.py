@@ -182,6 +182,13 @@ def test_articles_without_what_is_around_them(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Té\nOne two x y {i}" for i in range(5)} | {9: ""}
 
 
+def test_articles_keep_columns_of_any_name(spark):
+    pages = spark.createDataFrame([(i, "http://h.example/", "<p>Text</p>", "own", 7, None) for i in range(3)],
+                                  "page_id long, url string, html string, host string, share int, slot string")
+    found = html_extraction.extract_articles(pages)
+    assert sorted(map(tuple, found.collect())) == sorted((*row, "Text") for row in pages.collect())
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     random = np.random.default_rng(3)
     rows = [(i, random.normal(size=8).astype(np.float32).tolist()) for i in range(60)]
