@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm import cuckoo
-from stocktake.llm.text_arrays import ROW, SPACES, small_batches, with_row
+from stocktake.llm.text_arrays import ROW, SPACES, share, small_batches, with_row
 from stocktake.session import cut_lineage
 
 LEAST_CHARACTERS = 10
@@ -68,6 +68,18 @@ def shared_lines(references: DataFrame) -> DataFrame:
             .where("n_docs > 1"))
 
 
+def first_documents(references: DataFrame) -> DataFrame:
+    """(key, share, first_doc) of the shared lines, for each share of documents that holds the line.
+
+    A line may be in most documents; looking it up by share as well spreads them over many tasks.
+    """
+    held = references.groupBy("key", share("doc_id").alias("share")).agg(
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("n_docs"))
+    return (held.groupBy("key").agg(F.min("first_doc").alias("first_doc"), F.sum("n_docs").alias("n_docs"),
+                                    F.collect_list("share").alias("shares"))
+            .where("n_docs > 1").select("key", F.explode("shares").alias("share"), "first_doc"))
+
+
 def _shard(shards: int) -> Column:
     return F.crc32("key") % shards
 
@@ -184,7 +196,8 @@ def dedup_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     doubtful = probed.where(F.size("__keys") > 0)
     repeats = (doubtful.select(ROW, F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_DOCUMENT)).alias("own"),
                                F.explode("__keys").alias("key"))
-               .join(shared_lines(index.references), "key").where("own != first_doc")
+               .withColumn("share", share("own"))
+               .join(first_documents(index.references), ["key", "share"]).where("own != first_doc")
                .groupBy(ROW).agg(F.collect_list("key").alias("__keys")))
     names = [*docs.columns, "n_lines", "n_dropped"]
     unchanged = probed.where(F.size("__keys") == 0).withColumn("n_dropped", F.lit(0).cast("long")).select(*names)
