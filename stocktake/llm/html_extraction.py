@@ -35,7 +35,7 @@ STRUCTURE = {"html", "head", "body", "main", "article", "section", "div", "nav",
 BLOCKS = STRUCTURE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "caption", "figcaption",
                       "blockquote", "pre", "address", "hr", "summary", "center"}
 SPACED = {"br", "td", "th", "img", "option", "label"}
-# Elements, and words of class, id and role names, that mark what is not the article.
+# Elements, and words of class, id and role names, that hint at what is not the article.
 SIDE_ELEMENTS = {"head", "nav", "footer", "aside", "form", "dialog", "menu", "button", "fieldset"}
 SIDE_NAMES = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
               "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "copyright", "disclaimer", "disqus",
@@ -44,6 +44,9 @@ SIDE_NAMES = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "adv
               "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widgets", "complementary",
               "contentinfo", "search"}
 PAGE_TOP_NAMES = {"header", "masthead", "topbar"}
+# These are not the article even if they have most of a page's text, as below a short article.
+NEVER_ARTICLE = {"head", "nav", "footer", "menu", "button"}
+READER_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 ARTICLE = re.compile(r"/article[^/]*$")
 MAIN = re.compile(r"/(?:main[^/]*|[^/]*\.main)$")
 
@@ -54,9 +57,57 @@ class Element(NamedTuple):
     side: bool
 
 
+class Hint(NamedTuple):
+    """What an element's tag and names say: it may be, is likely to be, or surely is beside the article."""
+
+    maybe: bool
+    likely: bool
+    surely: bool
+
+
+def hint(tag: str, names: list[str], in_article: bool) -> Hint:
+    words = [set(re.split(r"[^a-z]+", name)) for name in names]
+    top = not in_article and (tag == "header" or any(own & PAGE_TOP_NAMES for own in words))
+    surely = tag in NEVER_ARTICLE or not READER_NAMES.isdisjoint(names)
+    # In "content has-sidebar" a listed word says what is inside; a "sidebar" is one.
+    likely = surely or tag == "aside" or (not SIDE_NAMES.isdisjoint(names) and all(own & SIDE_NAMES for own in words))
+    return Hint(likely or top or tag in SIDE_ELEMENTS or any(own & SIDE_NAMES for own in words), likely, surely)
+
+
+def mark_sides(elements: list[Element], hints: list[Hint], blocks: list[tuple[int, str]]) -> list[Element]:
+    """Marks what is beside the article: hinted elements, unless they hold the article or most of the page's text."""
+    chars, likely = [0] * len(elements), [False] * len(elements)
+    for at, block in blocks:
+        chars[at] += len(block)
+    for i in range(len(elements) - 1, 0, -1):
+        chars[elements[i].parent] += chars[i]
+    for i in range(1, len(elements)):
+        likely[i] = likely[elements[i].parent] or hints[i].likely
+    holders: set[int] = set()
+    main = 0
+    for kind in (MAIN, ARTICLE):
+        found = [i for i in range(1, len(elements)) if kind.search(elements[i].path)
+                 and (not likely[i] or 2 * chars[i] > chars[0]) and main in _upwards(elements, i)]
+        if found:
+            main = max(found, key=lambda i: (chars[i], -i))
+            holders.update(_upwards(elements, main))
+    marked = elements[:1]
+    for i in range(1, len(elements)):
+        path, parent, _ = elements[i]
+        most = 2 * chars[i] > chars[0] and not hints[i].surely
+        marked.append(Element(path, parent, marked[parent].side or hints[i].maybe and i not in holders and not most))
+    return marked
+
+
+def _upwards(elements: list[Element], at: int) -> Iterator[int]:
+    while at >= 0:
+        yield at
+        at = elements[at].parent
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The structural elements of a page, and its blocks of text with the element each is in."""
-    elements, at = [Element("", -1, False)], 0
+    elements, hints, at = [Element("", -1, False)], [Hint(False, False, False)], 0
     blocks: list[tuple[int, str]] = []
     text: list[str] = []
 
@@ -83,16 +134,14 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             at = elements[above].parent if above > 0 else at
         else:
             names = [name.lower() for _, *values in NAMES.findall(found[4]) for name in "".join(values).split()]
-            words = {word for name in names for word in re.split(r"[^a-z]+", name)}
             path = f"{elements[at].path}/{'.'.join([tag, *names]).replace('/', '')}"
-            in_article = "/article" in path or "/main" in path
-            side = tag in SIDE_ELEMENTS or words & SIDE_NAMES or not in_article and (
-                tag == "header" or words & PAGE_TOP_NAMES)
-            elements.append(Element(path, at, elements[at].side or bool(side and tag not in ("html", "body", "article"))))
+            own = hint(tag, names, "/article" in path or "/main" in path)
+            hints.append(own if tag not in ("html", "body", "article") else hints[0])
+            elements.append(Element(path, at, False))
             at = len(elements) - 1
     text.append(page[end:])
     close_block()
-    return elements, blocks
+    return mark_sides(elements, hints, blocks), blocks
 
 
 def main_path(paths: dict[str, int]) -> str:

@@ -182,6 +182,18 @@ def test_articles_without_what_is_around_them(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Té\nOne two x y {i}" for i in range(5)} | {9: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<nav>A long menu of many links</nav><div class='content has-sidebar'><article><p>Text</p></article></div>",
+    "<div class='content has-sidebar'><p>All of the text</p><div class=sidebar>Side</div></div>",
+    "<body><form action=/><nav>Menu</nav><div><p>All of the text</p></div></form></body>",
+    "<main class=no-ads><div class='search page'><article>Text</article></div></main><footer>A long line at the end</footer>",
+    "<div id=post><p>Text</p></div><section id=comments><p>Readers wrote more than the author</p></section>",
+    "<main><p>Text of the page</p></main><aside><article>Another</article></aside>",
+])
+def test_names_alone_hide_no_article(page):
+    assert html_extraction.extract(page, None) in ("Text", "All of the text", "Text of the page")
+
+
 def test_articles_keep_columns_of_any_name(spark):
     pages = spark.createDataFrame([(i, "http://h.example/", "<p>Text</p>", "own", 7, None) for i in range(3)],
                                   "page_id long, url string, html string, host string, share int, slot string")
