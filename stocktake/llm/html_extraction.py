@@ -1,23 +1,24 @@
 """Main text of web pages, found by the template that pages of one host share.
 
-Elements that occur equally often on the same pages of a host form an
-equivalence class.  Classes that occur once a page on most pages are the host's
-template; nested in each other they leave slots for what differs.  The slot
-that holds the article is extracted from every page.  Occurrence vectors are
-compared by a hash that Spark sums up over all pages, so a host of any size
-needs no task of its own.
+The tokens of a page are its elements and its blocks of text, each with its
+place.  Tokens that occur equally often on the same pages of a host form an
+equivalence class.  Classes on most pages are the host's template: its elements
+name the slot that holds the article, and its texts are cut out of that slot.
+Occurrence vectors are compared by a hash that Spark sums up over all pages, so
+a host of any size needs no task of its own.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm.text_arrays import ROW, SHARES, share, small_batches, with_row
@@ -49,6 +50,8 @@ NEVER_ARTICLE = {"head", "nav", "footer", "menu", "button"}
 READER_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 ARTICLE = re.compile(r"/article[^/]*$")
 MAIN = re.compile(r"/(?:main[^/]*|[^/]*\.main)$")
+# Fewer pages can have a text in common by chance, as copies of one article do.
+TEMPLATE_PAGES = 3
 
 
 class Element(NamedTuple):
@@ -57,6 +60,12 @@ class Element(NamedTuple):
     side: bool
 
 
+class Block(NamedTuple):
+    at: int
+    text: str
+    headline: bool
+
+
 class Hint(NamedTuple):
     """What an element's tag and names say: it may be, is likely to be, or surely is beside the article."""
 
@@ -74,10 +83,10 @@ def hint(tag: str, names: list[str], in_article: bool) -> Hint:
     return Hint(likely or top or tag in SIDE_ELEMENTS or any(own & SIDE_NAMES for own in words), likely, surely)
 
 
-def mark_sides(elements: list[Element], hints: list[Hint], blocks: list[tuple[int, str]]) -> list[Element]:
+def mark_sides(elements: list[Element], hints: list[Hint], blocks: list[Block]) -> list[Element]:
     """Marks what is beside the article: hinted elements, unless they hold the article or most of the page's text."""
     chars, likely = [0] * len(elements), [False] * len(elements)
-    for at, block in blocks:
+    for at, block, _ in blocks:
         chars[at] += len(block)
     for i in range(len(elements) - 1, 0, -1):
         chars[elements[i].parent] += chars[i]
@@ -105,15 +114,15 @@ def _upwards(elements: list[Element], at: int) -> Iterator[int]:
         at = elements[at].parent
 
 
-def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+def parse(page: str) -> tuple[list[Element], list[Block]]:
     """The structural elements of a page, and its blocks of text with the element each is in."""
     elements, hints, at = [Element("", -1, False)], [Hint(False, False, False)], 0
-    blocks: list[tuple[int, str]] = []
+    blocks: list[Block] = []
     text: list[str] = []
 
-    def close_block() -> None:
+    def close_block(headline: bool = False) -> None:
         if block := " ".join(html.unescape("".join(text)).split()):
-            blocks.append((at, block))
+            blocks.append(Block(at, block, headline))
         text.clear()
 
     end = 0
@@ -122,10 +131,12 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         end = found.end()
         closing, tag = found[2], (found[3] or "").lower()
         if tag in BLOCKS:
-            close_block()
+            close_block(headline=bool(closing) and tag == "h1")
+            if elements[at].path.rpartition("/")[2].startswith("p."):  # a paragraph ends where any block begins
+                at = elements[at].parent
         elif tag in SPACED:
             text.append(" ")
-        if tag not in STRUCTURE:
+        if tag not in STRUCTURE and (tag != "p" or closing or not NAMES.search(found[4])):
             continue
         if closing:
             above = at
@@ -153,65 +164,114 @@ def main_path(paths: dict[str, int]) -> str:
     return max((path for path in paths if 2 * paths[path] > most), key=lambda path: (path.count("/"), path), default="")
 
 
-def text_under(elements: list[Element], blocks: list[tuple[int, str]]) -> Counter:
+def text_token(path: str, block: str) -> str:
+    """A block of text at its place, which a line break tells from a path."""
+    return f"{path}\n{hashlib.blake2b(block.encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
+
+
+def text_under(elements: list[Element], blocks: list[Block]) -> Counter:
     """Characters of text below each path, without what is beside the article."""
     below: Counter = Counter({element.path: 0 for element in elements if not element.side})
-    for at, block in blocks:
+    for at, block, _ in blocks:
         while at >= 0 and not elements[at].side:
             below[elements[at].path] += len(block)
             at = elements[at].parent
     return below
 
 
-def extract(page: str, slot: str | None) -> str:
-    """The blocks of the page's own slot, one a line; a page without that slot falls back on its own elements."""
+def extract(page: str, slot: str | None, texts: frozenset[str] = frozenset()) -> str:
+    """The blocks of the page's own slot but for the template's ``texts``, one a line.
+
+    A page without that slot falls back on its own elements.
+    """
     elements, blocks = parse(page)
+    own = [block for block in blocks if block.headline or text_token(elements[block.at].path, block.text) not in texts
+           ] if texts else blocks
     if slot is None or all(element.path != slot for element in elements):
-        slot = main_path(text_under(elements, blocks))
+        slot = main_path(text_under(elements, own))
     inside = f"{slot}/"
-    return "\n".join(block for at, block in blocks
+    return "\n".join(block for at, block, _ in own
                      if not elements[at].side and f"{elements[at].path}/".startswith(inside))
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """(host, row, path, times, chars) of each path on each page."""
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """(host, row, token, times, chars, content) of each token on each page; pages of equal text have equal ``content``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):
             found = []
             for host, row, page in zip(*(batch.column(c).to_pylist() for c in ("host", ROW, "html")), strict=True):
                 elements, blocks = parse(page or "")
+                blocks = [block for block in blocks if not elements[block.at].side]
                 times = Counter(element.path for element in elements if not element.side)
-                found += [(host, row, path, times[path], chars) for path, chars in text_under(elements, blocks).items()]
+                chars = text_under(elements, blocks)
+                for at, block, headline in blocks:
+                    if headline:  # an article's own, even if others have the same
+                        continue
+                    token = text_token(elements[at].path, block)
+                    times[token] += 1
+                    chars[token] += len(block)
+                content = text_token("", "\n".join(block.text for block in blocks))
+                found += [(host, row, token, n, chars[token], content) for token, n in times.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*found, strict=True), (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()), strict=True)],
-                ["host", ROW, "path", "times", "chars"])
+                zip(*found, strict=True),
+                (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()), strict=True)],
+                ["host", ROW, "token", "times", "chars", "content"])
 
     return pages.select("host", ROW, "html").mapInArrow(
-        count, f"host string, {ROW} long, path string, times long, chars long")
-
-
-def article_slots(pages: DataFrame) -> DataFrame:
-    """(host, slot): the path of the template's slot for the article, for each host."""
-    tokens = page_elements(pages).groupBy("host", "path").agg(
+        count, f"host string, {ROW} long, token string, times long, chars long, content string")
+
+
+def template(tokens: list[dict], all_pages: int) -> tuple[str, list[str]]:
+    """The slot for the article, and the texts that belong to the template, from the tokens on most pages of a host."""
+    classes = defaultdict(list)
+    for token in tokens:
+        classes[token["pages"], token["times"], token["occurrences"]].append(token)
+    chars = {token["token"]: token["chars"] for token in tokens if "\n" not in token["token"]}
+    everything = chars.get("", 0)
+    texts = []
+    for (pages, _, _), members in classes.items():
+        own = [token for token in members if "\n" in token["token"] and token["differ"]]
+        # Most of the text on only some pages is an article with copies, not a template.
+        if pages >= TEMPLATE_PAGES and (pages == all_pages or 2 * sum(token["chars"] for token in own) <= everything):
+            texts += own
+    for text in texts:
+        path = text["token"].partition("\n")[0]
+        while True:
+            if path in chars:
+                chars[path] -= text["chars"]
+            if not path:
+                break
+            path = path.rpartition("/")[0]
+    once = {token["token"] for token in tokens if token["times"] == token["pages"]}
+    return main_path({path: n for path, n in chars.items() if path in once}), sorted(text["token"] for text in texts)
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, slot, texts): the path of the template's slot for the article, and the template's texts, for each host."""
+    tokens = page_tokens(pages).groupBy("host", "token").agg(
         F.count("*").alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"),
-        F.bit_xor(F.xxhash64(ROW, "times")).alias("occurrences"))
+        F.bit_xor(F.xxhash64(ROW, "times")).alias("occurrences"), (F.min("content") != F.max("content")).alias("differ"))
     hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    classes = (tokens.join(hosts, "host").where("times = pages and 2 * pages > all_pages")
-               .groupBy("host", "pages", "occurrences")
-               .agg(F.collect_list(F.struct("path", "chars")).alias("members")))
-    kind = F.when(F.col("path").rlike(ARTICLE.pattern), 0).when(F.col("path").rlike(MAIN.pattern), 1).otherwise(2)
-    template = (classes.select("host", "pages", F.inline("members")).withColumn("kind", kind)
-                .withColumn("most", F.max("chars").over(Window.partitionBy("host")))
-                .where("kind < 2 or 2 * chars > most"))
-    depth = F.when(F.col("kind") == 2, -F.size(F.split("path", "/"))).otherwise(0)
-    return template.groupBy("host").agg(F.min_by("path", F.struct("kind", depth, -F.col("chars"), "path")).alias("slot"))
+    # Tokens on most pages of a host are at most twice as many as an average page has.
+    common = (tokens.join(hosts, "host").where("2 * pages > all_pages").groupBy("host", "all_pages")
+              .agg(F.collect_list(F.struct("token", "pages", "times", "chars", "occurrences", "differ")).alias("tokens")))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [template(row["tokens"], row["all_pages"]) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), pa.array([slot for slot, _ in found], pa.string()),
+                 pa.array([texts for _, texts in found], pa.list_(pa.string()))], ["host", "slot", "texts"])
+
+    return common.mapInArrow(build, "host string, slot string, texts array<string>")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``: the article of each page, one block a line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out.  A null or empty page gives an empty text.
+    and reader comments are left out, and so is text that most pages of a host
+    have at the same place, from three pages on.  A null or empty page gives an empty text.
     Pages without a url, or with a repeated one, count like any other.  Other
     columns pass through, but for ``text``, which is replaced.
     """
@@ -219,16 +279,16 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     names = pages.columns
     hosted = with_row(pages, *names).withColumns({
         "__host": F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")), "__share": share(ROW)})
-    # A host may have most of the pages, so each of its shares gets a copy of the slot, which is one short path.
-    slots = article_slots(hosted.select(F.col("__host").alias("host"), ROW, "html")).select(
-        F.col("host").alias("__host"), F.col("slot").alias("__slot"),
+    # A host may have most of the pages, so each of its shares gets a copy of the template, which is smaller than a page.
+    slots = host_templates(hosted.select(F.col("__host").alias("host"), ROW, "html")).select(
+        F.col("host").alias("__host"), F.col("slot").alias("__slot"), F.col("texts").alias("__texts"),
         F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("__share"))
     slotted = hosted.join(slots, ["__host", "__share"], "left")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):
-            texts = [extract(page or "", slot) for page, slot in zip(
-                batch.column("html").to_pylist(), batch.column("__slot").to_pylist(), strict=True)]
+            texts = [extract(page or "", slot, frozenset(known or ())) for page, slot, known in zip(
+                *(batch.column(c).to_pylist() for c in ("html", "__slot", "__texts")), strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.string())],
                                              [*names, "text"])
 

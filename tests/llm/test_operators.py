@@ -194,6 +194,16 @@ def test_names_alone_hide_no_article(page):
     assert html_extraction.extract(page, None) in ("Text", "All of the text", "Text of the page")
 
 
+def test_articles_without_text_that_a_host_repeats(spark):
+    page = ("<div class=page><div class=legal>A long line that all pages of the host have</div><div id=post><p>Text {}</p>"
+            "<p class=advert>Buy {}</p><p>Read on</p></div><span class=x>The end</span></div>")
+    rows = [(i, f"http://h.example/{i}", page.format(i, i)) for i in range(5)]
+    rows += [(i, "http://copies.example/", "<p>One article</p><p>in copies</p>") for i in range(5, 9)]
+    found = html_extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Text {i}" if i < 5 else "One article\nin copies" for i in range(9)}
+
+
 def test_articles_keep_columns_of_any_name(spark):
     pages = spark.createDataFrame([(i, "http://h.example/", "<p>Text</p>", "own", 7, None) for i in range(3)],
                                   "page_id long, url string, html string, host string, share int, slot string")
