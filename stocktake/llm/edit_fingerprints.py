@@ -36,7 +36,12 @@ def pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Starts of the pieces of all texts, and the text of each."""
     around = np.zeros(len(data), np.uint32)
     for back, factor in enumerate((2654435761, 2246822519, 3266489917, 668265263)):
-        around[back:] += data[:len(data) - back].astype(np.uint32) * np.uint32(factor)
+        reached = data[:len(data) - back].astype(np.uint32) * np.uint32(factor)
+        for early in range(back):  # a text's first bytes have none of their own so far back
+            at = bounds[:-1] + early
+            at = at[(at < bounds[1:]) & (at >= back)]
+            reached[at - back] = 0
+        around[back:] += reached
     cuts = np.flatnonzero((around ^ (around >> np.uint32(15))) % np.uint32(PIECE_BYTES) == 0)
     starts = np.unique(np.concatenate([bounds[:-1][np.diff(bounds) > 0], cuts]))
     lengths = np.diff(np.append(starts, len(data)))

@@ -163,6 +163,16 @@ def test_fingerprints_follow_edits(docs):
     assert {(5, 6), (5, 7)} & {(r.like, r.doc_id) for r in edit_fingerprints.similar_texts(prints).collect()}
 
 
+def test_equal_texts_have_equal_fingerprints_after_any_text():
+    texts = [passage(20 + i % 40, 1 + i % 7)[i % 40 % 5:] for i in range(40)]
+    for text in [*texts, "a", "ab", "abc"]:
+        found = set()
+        for before in ["", "x", "yz", *texts]:
+            data = np.frombuffer((before + text).encode(), np.uint8)
+            found.add(edit_fingerprints.fingerprints(data, np.array([0, len(before), len(data)]))[1])
+        assert len(found) == 1
+
+
 def test_chats_read_back(spark):
     turns = [(1, 0, "user", r"a\1 <turn></turn>"), (1, 1, "assistant", "<text>\\"), (1, 2, "user", None),
              (2, 0, "assistant", "out of order"), (None, None, None, None)]
