@@ -210,7 +210,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     Two texts of exactly the least similarity share no band, and so may be
     missed, with a chance of 3 in a million.
     """
-    rows = with_row(docs, "doc_id", "text")
+    return _grouped(cut_lineage(with_row(docs, "doc_id", "text")), shingle_words, percent)
+
+
+def _grouped(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of rows whose numbers are stored with their texts, so that each read finds the same ones."""
     sketched = cut_lineage(sketch_documents(rows, shingle_words))
     same_set = ["n_shingles", "set_hash", "set_hash_2"]
     nodes = cut_lineage(sketched.where("n_shingles > 0").groupBy(*same_set)
@@ -256,8 +260,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``."""
-    first = near_duplicates(docs, shingle_words, percent).where("first").select(ROW)
-    return with_row(docs, *docs.columns).join(first, ROW).select(*docs.columns)
+    rows = cut_lineage(with_row(docs, *docs.columns))
+    return rows.join(_grouped(rows, shingle_words, percent).where("first").select(ROW), ROW).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,6 +65,20 @@ def test_near_duplicates_match_all_pairs(docs):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == expected
 
 
+def test_distinct_documents_survive_another_split_of_the_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "docs")
+    texts = [passage(100 + i % 30, 40) for i in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6).write.parquet(path)
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "6")  # a task for each file
+        kept = near_duplicates.distinct_documents(spark.read.parquet(path))
+        spark.conf.set(setting, "1")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_shared_shingles_counts_every_pair():
     sets = [np.unique(np.random.default_rng(i).integers(0, 3000, 1500).astype(np.uint64)) for i in range(6)]
     shared, sizes = near_duplicates.shared_shingles(sets[:2], sets[2:])
@@ -136,6 +150,18 @@ def test_mix_comes_near_its_targets(docs):
     assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix_sources(docs.drop("__row")).collect()))
 
 
+def test_whole_copies_meet_the_targets(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, "word " * int(n), "abc"[i % 3]) for i, n in enumerate(random.integers(1, 300, 240))]
+    rows.append((240, "word " * 3000, "b"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mixing.mix_sources(docs).collect()}
+    taken = Counter()
+    for row in mixing.mixed_documents(docs).collect():
+        taken[row.source] += len(row.text.split())
+    assert all(abs(taken[source] - target) < 50 for source, target in targets.items())
+
+
 def test_seats_go_to_the_highest_quotients():
     votes = [53, 24, 23, 0]
     quotients = sorted(((v / (2 * s + 1), -i) for i, v in enumerate(votes) for s in range(60) if v), reverse=True)
