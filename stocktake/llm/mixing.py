@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.text_arrays import ROW, with_row, word_counts
+from stocktake.session import cut_lineage
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -42,17 +43,16 @@ def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
     return given
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """The words of each document's text, under its row number, with its source."""
+def document_sizes(rows: DataFrame) -> DataFrame:
+    """The words of each numbered row's text, with its source."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in (ROW, "doc_id", "source")), pa.array(word_counts(batch.column("text")))],
                 [ROW, "doc_id", "source", "size"])
 
-    rows = with_row(docs, "doc_id", "source", "text")
     kinds = dict(rows.dtypes)
-    return rows.mapInArrow(count, f"{ROW} long, doc_id {kinds['doc_id']}, source string, size long")
+    return rows.select(ROW, "doc_id", "source", "text").mapInArrow(count, f"{ROW} long, doc_id {kinds['doc_id']}, source string, size long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -97,7 +97,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     source is a source of its own.  Repeated rows are documents of their own.
     An empty table gives no rows.  Other columns of ``docs`` are ignored.
     """
-    sizes = document_sizes(docs)
+    return _mixed(with_row(docs, "doc_id", "source", "text"), weights, seed).drop("shard")
+
+
+def _mixed(rows: DataFrame, weights: tuple[int, ...], seed: int) -> DataFrame:
+    """``mix_sources`` of numbered rows, with the shard of its source that each is in."""
+    sizes = document_sizes(rows)
     sources = source_targets(sizes, weights).groupBy().applyInPandas(
         _with_quota("target"), "source string, source_size long, weight int, target double, quota long")
     placed = (sizes.withColumnRenamed("source", "of")
@@ -129,16 +134,45 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
         return picked[0] * BLOCK_WORDS + (picked[1] - picked[0]) * (word % BLOCK_WORDS)
 
     taken = F.col("rounds") * F.col("size") + picked_before(F.col("end")) - picked_before(F.col("end") - F.col("size"))
-    return dealt.select(ROW, "doc_id", "size", "source", "source_size", "target", taken.cast("long").alias("taken"))
+    return dealt.select(ROW, "doc_id", "size", "source", "source_size", "target", taken.cast("long").alias("taken"), "shard")
+
+
+def whole_copies(sizes: np.ndarray, taken: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """How often each document is taken whole, so that all copies have about as many words as ``taken`` in sum.
+
+    Each share is rounded up or down.  Words missing so far make rounding up
+    likelier for the next document, words too many make it less likely.  With the
+    longest documents first, the sum is right to within one document.
+    """
+    copies, over = taken // sizes, taken % sizes
+    up = np.zeros(len(sizes), bool)
+    missing = 0
+    for i, (size, part, chance) in enumerate(zip(sizes.tolist(), over.tolist(), chances.tolist(), strict=True)):
+        missing += part
+        if part and missing > chance * size:
+            up[i] = True
+            missing -= size
+    return copies + up
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
-    """``docs`` as the mix has them: each row as often as its words are taken, on average, in whole copies."""
-    share = F.col("taken") / F.greatest("size", F.lit(1))
-    chance = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    copies = (mix_sources(docs, weights, seed)
-              .select(F.col(ROW), F.floor(share + chance).cast("int").alias("__copies")).where("__copies > 0"))
-    return (with_row(docs, *docs.columns).join(copies, ROW)
+    """``docs`` as the mix has them, in whole copies.
+
+    The copies of each shard of a source have as many words as the mix takes
+    from it, to within one document.
+    """
+    def round_shard(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values(["size", "place", ROW], ascending=[False, True, True])
+        copies = whole_copies(*(shard[c].to_numpy() for c in ("size", "taken", "chance")))
+        return pd.DataFrame({ROW: shard[ROW], "__copies": copies})
+
+    rows = cut_lineage(with_row(docs, *docs.columns))
+    place = F.xxhash64("doc_id", "size", F.lit(seed))
+    copies = (_mixed(rows, weights, seed).where("taken > 0")
+              .select("source", "shard", ROW, "size", "taken", place.alias("place"),
+                      (F.pmod(place, F.lit(1 << 20)) / (1 << 20)).alias("chance"))
+              .groupBy("source", "shard").applyInPandas(round_shard, f"{ROW} long, __copies int").where("__copies > 0"))
+    return (rows.join(copies, ROW)
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns))
 
 
