@@ -21,7 +21,6 @@ from stocktake.llm.text_arrays import mix, slices
 from stocktake.session import cut_lineage
 
 BINS, BIN_DIGITS = 64, 4
-BINS_PER_BAND = 4
 PIECE_BYTES, LONGEST_PIECE = 32, 96
 RUN_STEPS = 16
 WALK_STEPS = 3 * LONGEST_PIECE
@@ -105,21 +104,33 @@ def likeness(one: str, other: str) -> Column:
     return F.when(filled == 0, 1.0).otherwise(same / F.greatest(filled, F.lit(1)))
 
 
+def bins_per_band(least: float) -> int:
+    """The longest bands of which two full fingerprints of this likeness share one, but for a chance of 1 in 1,000."""
+    return next((length for length in (4, 2) if (1 - least ** length) ** (BINS // length) < 0.001), 1)
+
+
 def similar_texts(prints: DataFrame, least: float = 0.5) -> DataFrame:
     """(doc_id, like, likeness): documents whose fingerprint is at least so like that of an earlier one.
 
     Candidates agree on all bins of a band.  Each is compared with the smallest
     ``doc_id`` of its band, so a large group of copies gives one row for each
-    copy and leading text, not for each pair.
+    copy and leading text, not for each pair.  Those that are unlike it are
+    compared with all others of the band.
     """
-    width = BINS_PER_BAND * BIN_DIGITS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BINS // BINS_PER_BAND - 1)), lambda i: F.struct(
+    length = bins_per_band(least)
+    width = length * BIN_DIGITS
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BINS // length - 1)), lambda i: F.struct(
         i.alias("band"), F.substring("fingerprint", i * width + 1, F.lit(width)).alias("bins")))
     banded = (cut_lineage(prints.select("doc_id", "fingerprint")).select("doc_id", "fingerprint", F.inline(bands))
               .where(F.col("bins") != "0" * width))
     leaders = banded.groupBy("band", "bins").agg(
         F.min(F.struct(F.col("doc_id").alias("like"), F.col("fingerprint").alias("led"))).alias("first")).select(
         "band", "bins", "first.*")
-    pairs = banded.join(leaders, ["band", "bins"]).where("doc_id != like").select(
-        "doc_id", "like", "fingerprint", "led").distinct()
-    return pairs.select("doc_id", "like", likeness("fingerprint", "led").alias("likeness")).where(F.col("likeness") >= least)
+    led = cut_lineage(banded.join(leaders, ["band", "bins"]).where("doc_id != like")
+                      .withColumn("likeness", likeness("fingerprint", "led")))
+    apart = led.where(F.col("likeness") < least).select(
+        "band", "bins", F.col("doc_id").alias("other"), F.col("fingerprint").alias("led"))
+    others = (led.select("band", "bins", "doc_id", "fingerprint").join(apart, ["band", "bins"]).where("doc_id != other")
+              .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("like"),
+                      likeness("fingerprint", "led").alias("likeness")))
+    return led.select("doc_id", "like", "likeness").unionAll(others).where(F.col("likeness") >= least).distinct()

@@ -199,6 +199,14 @@ def test_equal_texts_have_equal_fingerprints_after_any_text():
         assert len(found) == 1
 
 
+def test_similar_texts_are_found_behind_an_unlike_one(spark):
+    def bins(own: int, same: range) -> str:
+        return "".join(f"{i + 1 if i < 2 or i in same else own * 256 + i:04x}" for i in range(64))
+    prints = spark.createDataFrame([(1, bins(1, range(0))), (2, bins(2, range(0, 64, 2))), (3, bins(3, range(0, 64, 2)))],
+                                   "doc_id long, fingerprint string")
+    assert [(r.doc_id, r.like) for r in edit_fingerprints.similar_texts(prints).collect()] == [(3, 2)]
+
+
 def test_chats_read_back(spark):
     turns = [(1, 0, "user", r"a\1 <turn></turn>"), (1, 1, "assistant", "<text>\\"), (1, 2, "user", None),
              (2, 0, "assistant", "out of order"), (None, None, None, None)]
