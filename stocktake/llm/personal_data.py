@@ -218,18 +218,20 @@ def redact(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(replace, docs.schema)
 
 
+def spans_of(*kinds: str) -> Column:
+    """The spans of these kinds."""
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
 
 def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds mail and network addresses, card and phone numbers, links, accounts and secrets."""
     base = KINDS[:4]
     found = find_personal_data(spark.read.parquet(f"{base_dir}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in base]
     return found.select(
-        "doc_id", *counts,
-        F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
-        span_list(F.col("spans")).alias("spans"))
+        "doc_id", *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(span_list(spans_of(*base)).cast("binary"), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

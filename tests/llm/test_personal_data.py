@@ -1,5 +1,6 @@
 """Personal data against plain patterns; every name, number and secret here is made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -66,6 +67,15 @@ def test_kinds_with_a_cue(spark, text, kind, expected):
     assert found == ([expected] if expected else [])
 
 
+def test_documents(spark, odd):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    for row in pd.personal_data_in_documents(spark, odd).collect():
+        spans = plain_spans(texts[row.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[0] == kind for s in spans) for kind in PLAIN]
+
+
 def test_no_rows(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
