@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,22 +110,20 @@ def compress_vectors(vectors: DataFrame, parts: int = PARTS, entries: int = ENTR
     owner = ["place", "entry", F.pmod(F.xxhash64("row"), F.lit(1 + rows // MEMBER_ROWS))]
     members = numbered.select("row", F.posexplode(F.array(*(
         F.slice("whole", 1 + i * width, width).cast("array<int>") for i in range(parts)))).alias("place", "part"))
-    members = _assigned(members.withColumn("entry", F.lit(-1)), codebooks).repartition(*owner)
-    held = []
+    members = cut_lineage(_assigned(members.withColumn("entry", F.lit(-1)), codebooks).repartition(*owner))
+    partitions = max(1, members.rdd.getNumPartitions())
     for _ in range(rounds if rows else 0):
-        held.append(members.persist(StorageLevel.MEMORY_AND_DISK))
         codebooks = _moved(codebooks, members)
-        assigned = _assigned(members, codebooks)
-        members = assigned.where("entry = before").unionAll(assigned.where("entry != before").repartition(*owner))
+        assigned = cut_lineage(_assigned(members, codebooks))
+        members = (assigned.where("entry = before").unionAll(assigned.where("entry != before").repartition(*owner))
+                   .coalesce(partitions))
 
     codes = members.groupBy("row").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "entry"))),
                                  lambda m: F.lower(F.lpad(F.hex(m["entry"]), 2, "0"))), "").alias("code"),
         F.sum("error").alias("error"))
     kept = [name for name in others if name not in ("code", "error")]
-    coded = cut_lineage(numbered.join(codes, "row").select(*(F.col("others")[name].alias(name) for name in kept), "code", "error"))
-    for frame in held:
-        frame.unpersist()
+    coded = (numbered.join(codes, "row").select(*(F.col("others")[name].alias(name) for name in kept), "code", "error"))
     return VectorCodes(coded, codebooks)
 
 
@@ -140,7 +137,7 @@ def with_group_error(codes: DataFrame, group: str) -> DataFrame:
 
     A group may hold most vectors, so it is summed and looked up in shares.
     """
-    shared = codes.withColumn("part_of_group", share("vec_id"))
+    shared = cut_lineage(codes.withColumn("part_of_group", share("vec_id")))
     sums = (shared.groupBy(group, "part_of_group").agg(F.sum("error").alias("error"))
             .groupBy(F.col(group).alias("of")).agg(F.sum("error").alias("group_error"), F.collect_list("part_of_group").alias("parts"))
             .select("of", "group_error", F.explode("parts").alias("part")))

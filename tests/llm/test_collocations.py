@@ -93,3 +93,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
     phrases = spark.createDataFrame([("en", "x y", a)], "lang string, phrase string, a long")
     counts = spark.createDataFrame([("en", "x", left), ("en", "y", right)], "lang string, phrase string, count long")
     assert co._scored(phrases, counts).first().score == 1_000_000 * a * a // (left * right)
+
+
+def test_documents(spark, odd):
+    texts = [(r.lang, r.text) for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
+    assert sorted(map(tuple, co.document_collocations(spark, odd).collect())) == plain(texts, 2000)
