@@ -1,18 +1,22 @@
 """Find phrases whose words occur together more often than apart.
 
-Phrases are counted length by length.  A task counts those of its texts in a
-trie of word numbers whose branches end in hash tables, and hands over whole
-branches as sorted runs when the trie is full.  Runs are merged by the first
-word of their phrases.  A phrase is counted only where the two phrases in it
-that are one word shorter are frequent, as it can't be frequent elsewhere.
+A task counts the phrases of its texts in a trie of word numbers whose branches
+end in hash tables, and hands over whole branches as sorted runs when the trie
+is full.  Runs are merged by the first word of their phrases.
+
+Most phrases of a corpus occur once or twice.  To keep them out of the tries, a
+first pass adds up short hashes of all phrases.  It can take a rare phrase for a
+frequent one, never the reverse, and the tries count exactly.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -41,9 +45,12 @@ MOST_TRIE_WORDS = (1 << WORD_BITS) - 3 * CHUNK
 MOST_ENTRIES = 1_000_000
 BURST_ENTRIES = 1 << 14
 RUN_ROWS = 1 << 16
-# The filter takes 8 MB at most.  Beyond about four million frequent phrases it lets more of the rare ones
-# through, which are then counted for nothing; results stay the same.
-MOST_SLOTS = 1 << 20
+# Hashes that a task adds up at a time, and the part of each that tells phrases of one range apart.
+HASHES = 1 << 22
+KEY_BITS = 32
+# The filter of frequent phrases takes 16 MB at most.  Beyond some ten million of them it lets more of the rare
+# ones through, which are then counted for nothing; results stay the same.
+MOST_SLOTS = 1 << 21
 
 
 @dataclass
@@ -184,55 +191,121 @@ class TaskCounts:
             self.__init__(length)
 
 
-def _filter_marks(hashes: np.ndarray) -> np.ndarray:
-    """Three of 64 bits for each hash."""
-    marks = np.zeros(len(hashes), np.uint64)
+class TaskHashes:
+    """One task's hashes of phrases, handed over as sorted runs for each range of hashes."""
+
+    def __init__(self, range_bits: int) -> None:
+        self.range_bits = range_bits
+        self.waiting: list[np.ndarray] = []
+
+    def add(self, texts: TextWords) -> None:
+        for length in range(1, MOST_WORDS + 1):
+            self.waiting.append(phrase_keys(texts.phrase_hashes(length)[texts.phrase_starts(length)], self.range_bits))
+
+    def runs(self, last: bool = False) -> Iterator[pa.RecordBatch]:
+        """Runs of (range, steps, counts), with the four bytes of each step apart, as the upper ones are mostly zero."""
+        if not last and sum(map(len, self.waiting)) < HASHES:
+            return
+        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.waiting]), return_counts=True)
+        self.waiting = []
+        ranges = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
+        own, firsts = np.unique(ranges, return_index=True)
+        steps = np.diff(keys.astype(np.uint32), prepend=np.uint32(0))
+        steps[firsts] = keys[firsts].astype(np.uint32)
+        counts = np.minimum(counts, LEAST_COUNT).astype(np.uint8)
+        ends = [*firsts[1:].tolist(), len(keys)]
+        spans = list(zip(firsts.tolist(), ends, strict=True)) if len(keys) else []
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(own), pa.array([steps[at:to].view(np.uint8).reshape(-1, 4).T.tobytes() for at, to in spans], pa.binary()),
+             pa.array([counts[at:to].tobytes() for at, to in spans], pa.binary())], ["range", "steps", "counts"])
+
+
+def phrase_keys(hashes: np.ndarray, range_bits: int) -> np.ndarray:
+    """The upper bits of hashes: those of the range and ``KEY_BITS`` more."""
+    return hashes >> np.uint64(64 - KEY_BITS - range_bits)
+
+
+def _frequent_keys(runs: pd.DataFrame) -> pd.DataFrame:
+    """The keys of one range that occur often enough."""
+    keys = [np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0], dtype=np.uint32)
+            for steps in runs["steps"]]
+    keys, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(inverse, np.frombuffer(b"".join(runs["counts"]), np.uint8))
+    found = keys[counts >= LEAST_COUNT].astype(np.int64)
+    return pd.DataFrame({"key": (int(runs["range"].iloc[0]) << KEY_BITS) + found})
+
+
+@dataclass
+class PhraseFilter:
+    """A Bloom filter of the phrases that may be frequent."""
+
+    slots: np.ndarray
+    range_bits: int
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        places, marks = filter_places(phrase_keys(hashes, self.range_bits), len(self.slots))
+        return self.slots[places] & marks == marks
+
+
+def filter_places(keys: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """One slot for each key and three of its 64 bits."""
+    hashes = mix(keys)
+    marks = np.zeros(len(keys), np.uint64)
     for shift in (58, 52, 46):
         marks |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
-    return marks
+    return (hashes % np.uint64(slots)).astype(np.int64), marks
 
 
-def _may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    marks = _filter_marks(hashes)
-    return slots[(hashes % np.uint64(len(slots))).astype(np.int64)] & marks == marks
+def phrase_filter(texts: DataFrame) -> PhraseFilter:
+    """Find phrases of ``texts`` (lang, text) that may be frequent by adding up short hashes of all."""
+    # Ranges grow with the texts, so that the hashes of one fit a task.
+    range_bits = max(8, (8 * texts.rdd.getNumPartitions()).bit_length())
 
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = TaskHashes(range_bits)
+        for batch in batches:
+            for found in batch_words(batch):
+                hashes.add(found)
+                yield from hashes.runs()
+        yield from hashes.runs(last=True)
 
-def phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
-    """A Bloom filter of ``phrases`` (lang, phrase), which all have ``length`` words."""
-    count = 1 << int(np.clip(phrases.count() // 4, 1 << 10, MOST_SLOTS) - 1).bit_length()
+    keys = cut_lineage(texts.mapInArrow(collect, "range long, steps binary, counts binary")
+                       .groupBy("range").applyInPandas(_frequent_keys, "key long"))
+    slots = 1 << int(np.clip(keys.count() // 4, 1 << 10, MOST_SLOTS) - 1).bit_length()
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in batch_words(batch):
-                hashes = texts.phrase_hashes(length)[texts.words.first[:-1]]
-                yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(count)).astype(np.int64)),
-                                                  pa.array(_filter_marks(hashes).view(np.int64))], ["slot", "marks"])
+            places, marks = filter_places(batch.column("key").to_numpy().view(np.uint64), slots)
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(marks.view(np.int64))], ["slot", "marks"])
 
-    marked = (phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(mark, "slot long, marks long")
-              .groupBy("slot").agg(F.bit_or("marks").alias("marks")).toArrow())
-    slots = np.zeros(count, np.uint64)
-    slots[marked["slot"].to_numpy()] = marked["marks"].to_numpy().view(np.uint64)
-    return slots
+    marked = keys.mapInArrow(mark, "slot long, marks long").groupBy("slot").agg(F.bit_or("marks").alias("marks")).toArrow()
+    found = np.zeros(slots, np.uint64)
+    found[marked["slot"].to_numpy()] = marked["marks"].to_numpy().view(np.uint64)
+    return PhraseFilter(found, range_bits)
 
 
-def count_phrases(texts: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """How often phrases of ``length`` words occur in ``texts`` (lang, text): lang, phrase, count.
+def count_phrases(texts: DataFrame, likely: PhraseFilter) -> DataFrame:
+    """How often the phrases that ``likely`` holds occur in ``texts`` (lang, text): lang, phrase, count.
 
-    With ``frequent``, a filter of phrases that are one word shorter, phrases
-    that hold two others than these are left out.
+    An empty phrase stands for all words of a language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = TaskCounts(length)
+        counts, totals = [TaskCounts(length) for length in range(1, MOST_WORDS + 1)], Counter()
         for batch in batches:
             for found in batch_words(batch):
-                starts = found.phrase_starts(length)
-                if frequent is not None and len(starts):
-                    likely = _may_hold(frequent, found.phrase_hashes(length - 1))
-                    starts = starts[likely[starts] & likely[starts + 1]]
-                for at in range(0, len(starts), CHUNK):
-                    counts.add(found, starts[at:at + CHUNK])
-                    yield from counts.runs()
-        yield from counts.runs(last=True)
+                for name, number in zip(found.languages, found.words.counts.tolist(), strict=True):
+                    totals[name] += number
+                for own in counts:
+                    starts = found.phrase_starts(own.trie.length)
+                    starts = starts[likely.holds(found.phrase_hashes(own.trie.length)[starts])]
+                    for at in range(0, len(starts), CHUNK):
+                        own.add(found, starts[at:at + CHUNK])
+                        yield from own.runs()
+        for own in counts:
+            yield from own.runs(last=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([0] * len(totals), pa.int64()), pa.array(list(totals), pa.string()), pa.array([""] * len(totals), pa.string()),
+             pa.array(list(totals.values()), pa.int64())], ["branch", "lang", "phrase", "count"])
 
     # Runs meet by first word; a frequent one has its phrases dealt to several tasks.
     runs = texts.mapInArrow(count, "branch long, lang string, phrase string, count long")
@@ -289,17 +362,12 @@ def collocations(docs: DataFrame, most: int = MOST_PHRASES) -> DataFrame:
     rows each count.  Counts may reach 15 digits.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    every_word = cut_lineage(count_phrases(texts, 1))
-    totals = every_word.groupBy("lang").agg(F.sum("count").alias("n"))
-    levels = [every_word.where(F.col("count") >= LEAST_COUNT)]
-    for length in range(2, MOST_WORDS + 1):
-        counted = count_phrases(texts, length, phrase_filter(levels[-1], length - 1))
-        levels.append(cut_lineage(counted.where(F.col("count") >= LEAST_COUNT)))
-    counts = levels[0]
-    for level in levels[1:]:
-        counts = counts.unionAll(level)
-    phrases, longest = (frame.withColumnRenamed("count", "a") for frame in (levels[1], levels[2]))
-    scored = _scored(_uncovered(phrases, longest).unionAll(longest), counts)
+    counted = cut_lineage(count_phrases(texts, phrase_filter(texts)).where((F.col("count") >= LEAST_COUNT) | (F.col("phrase") == "")))
+    totals = counted.where("phrase = ''").select("lang", F.col("count").alias("n"))
+    phrases = counted.withColumnRenamed("count", "a").withColumn("words", F.size(F.split("phrase", " "))).where("words > 1")
+    longest = phrases.where(F.col("words") == MOST_WORDS).drop("words")
+    shorter = phrases.where(F.col("words") < MOST_WORDS).drop("words")
+    scored = _scored(_uncovered(shorter, longest).unionAll(longest), counted)
 
     best = [F.desc("score"), F.desc("a"), "phrase"]
     some = Window.partitionBy("lang", share("phrase")).orderBy(*best)  # a language can hold most phrases

@@ -98,3 +98,21 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_documents(spark, odd):
     texts = [(r.lang, r.text) for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
     assert sorted(map(tuple, co.document_collocations(spark, odd).collect())) == plain(texts, 2000)
+
+
+def test_short_hashes_hold_every_frequent_phrase(rows, monkeypatch):
+    import pandas as pd
+    import pyarrow as pa
+
+    monkeypatch.setattr(co, "HASHES", 700)
+    batch = pa.RecordBatch.from_pydict({"lang": [lang or "und" for lang, _ in rows], "text": [text or "" for _, text in rows]})
+    hashes, runs, expected = co.TaskHashes(8), [], Counter()
+    for texts in co.batch_words(batch):
+        for length in (1, 2, 3):
+            expected.update(co.phrase_keys(texts.phrase_hashes(length)[texts.phrase_starts(length)], 8).tolist())
+        hashes.add(texts)
+        runs += hashes.runs()
+    runs += hashes.runs(last=True)
+    held = pd.concat([run.to_pandas() for run in runs])
+    found = pd.concat([co._frequent_keys(own) for _, own in held.groupby("range")])
+    assert sorted(found["key"]) == sorted(key for key, count in expected.items() if count >= 10)
