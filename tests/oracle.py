@@ -7,16 +7,13 @@ import os
 
 import duckdb
 
-from stocktake.sources.schemas import TABLES
-from stocktake.sources.tables import table_path
-
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
-        path = table_path(base, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(base)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(base, file)}')")
     return con
 
 
