@@ -127,10 +127,10 @@ def significant(t: DataFrame, keys: list) -> DataFrame:
     before = by_depth.rowsBetween(Window.unboundedPreceding, -1)
     kw = F.last(F.when(is_clause, F.struct(F.col("scope_open").alias("o"), F.col("up").alias("k"))),
                 ignorenulls=True).over(before)
-    return (s.withColumn("_kw", kw)
-            .withColumn("clause", F.when(F.col("_kw.o") == F.col("scope_open"), F.col("_kw.k")))
-            .drop("_kw")
-            .withColumn("prev_clause", F.lag("clause").over(w)))
+    s = s.withColumn("_kw", kw).withColumn("clause", F.when(F.col("_kw.o") == F.col("scope_open"), F.col("_kw.k"))).drop("_kw")
+    # What comes before a token and the run of parentheses that opens right before it.
+    lead = F.last(F.when(F.col("tok") != "(", F.struct("up", "clause", "depth", "prev_sig")), ignorenulls=True)
+    return s.withColumn("lead", lead.over(w.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def scope_closes(s: DataFrame, keys: list) -> DataFrame:
@@ -150,18 +150,17 @@ def name_parts(tok: Column) -> Column:
 def reference_tokens(s: DataFrame) -> DataFrame:
     """Significant name tokens in the body that name a relation read by the query.
 
-    A relation follows FROM or JOIN, a parenthesis that opens a join there, or
-    a comma while FROM is the current clause of its scope; a name followed by
-    '(' is a function call.  FROM in ``IS DISTINCT FROM``, or inside parentheses
-    without a SELECT before it, as in ``extract(YEAR FROM t)``, reads nothing.
+    A relation follows FROM or JOIN, or a comma while FROM is the current clause
+    of its scope; any number of parentheses may open in between, as around
+    nested joins.  A name followed by '(' is a function call.  FROM in
+    ``IS DISTINCT FROM``, or inside parentheses without a SELECT before it, as in
+    ``extract(YEAR FROM t)``, reads nothing.
     """
-    in_expression = (F.col("prev_sig") == "FROM") & (
-        F.coalesce(F.col("prev_sig_2") == "DISTINCT", F.lit(False)) | ((F.col("depth") > 0) & F.col("prev_clause").isNull()))
-    after_from = (F.col("prev_sig").isin("FROM", "JOIN") & ~in_expression) | (
-        (F.col("prev_sig") == "(") & F.coalesce(F.col("prev_sig_2").isin("FROM", "JOIN"), F.lit(False)))
-    after_comma = (F.col("prev_sig") == ",") & (F.col("clause") == "FROM")
-    return s.where((F.col("kind") == "name") & (F.col("pos") > F.col("body_pos"))
-                   & (after_from | after_comma)
+    lead = F.col("lead")
+    in_expression = (lead["up"] == "FROM") & (
+        F.coalesce(lead["prev_sig"] == "DISTINCT", F.lit(False)) | ((lead["depth"] > 0) & lead["clause"].isNull()))
+    follows = (lead["up"].isin("FROM", "JOIN") & ~in_expression) | ((lead["up"] == ",") & (lead["clause"] == "FROM"))
+    return s.where((F.col("kind") == "name") & (F.col("pos") > F.col("body_pos")) & follows
                    & ~F.coalesce(F.col("next_sig") == "(", F.lit(False))
                    & ~F.col("up").isin(*NOT_RELATIONS))
 

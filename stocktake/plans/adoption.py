@@ -9,6 +9,7 @@ from stocktake.functions.names import trim
 from stocktake.functions.paths import directory_part, is_data_file
 from stocktake.operators.storage import PARTITION_DIRS, data_files, discover_partitions
 from stocktake.plans.actions import plan_external
+from stocktake.session import cut_lineage
 from stocktake.sources.files import READERS, list_files, open_files
 
 
@@ -50,7 +51,7 @@ def location_readiness(locations: DataFrame, mount: str | None = None) -> DataFr
     provider = F.lower("provider")
     reader = F.coalesce(*(F.when(provider == name, reader) for name, reader in READERS.items()), F.lit("none"))
     asked = locations.select("location", reader.alias("reader")).distinct()
-    files = list_files(asked, mount).where((F.col("bytes") > 0) & is_data_file(F.col("relative_path")))
+    files = cut_lineage(list_files(asked, mount).where((F.col("bytes") > 0) & is_data_file(F.col("relative_path"))))
     opened = open_files(files.join(asked.where("reader != 'none'"), "location").select("location", "relative_path", "reader"), mount)
     folder = directory_part(F.col("relative_path"))
     keys = F.when((folder == "") | folder.rlike(PARTITION_DIRS), F.regexp_replace(folder, "=[^/]*", ""))

@@ -80,6 +80,9 @@ def test_view_outside_its_target_catalog_is_rejected(spark):
     ("WITH `c1` AS (SELECT * FROM b.one) SELECT * FROM c1", ["b.one"]),
     ("WITH RECURSIVE rr AS (SELECT * FROM b.one) SELECT * FROM rr", ["b.one"]),
     ("SELECT * FROM (b.one JOIN b.two ON true)", ["b.one", "b.two"]),
+    ("SELECT * FROM ((b.one JOIN b.two ON true) JOIN b.three ON (true))", ["b.one", "b.three", "b.two"]),
+    ("SELECT f(b.no, (b.no)) FROM b.one x, ((b.two)), (((b.three)))", ["b.one", "b.three", "b.two"]),
+    ("SELECT extract(YEAR FROM (x.ts)) AS y FROM ((SELECT * FROM (b.one))) x", ["b.one"]),
 ])
 def test_what_counts_as_a_reference(spark, body, reads):
     views = spark.createDataFrame(
