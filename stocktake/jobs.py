@@ -19,6 +19,7 @@ from stocktake.session import cut_lineage as _cut
 from stocktake.plans import actions as _actions
 from stocktake.plans import adoption as _adoption
 from stocktake.plans import progress as _progress
+from stocktake.plans import targets as _targets
 from stocktake import pipeline as _pipeline
 from stocktake.sources import inventory as _inventory
 from stocktake.plans import status_table as _status
@@ -363,6 +364,10 @@ def load_inventory(spark, base, query: str = "SELECT * FROM table_mappings"):
     return _inventory.load_inventory(spark, query)
 
 
+def create_target_databases(spark, base):
+    return _targets.create_target_databases(spark, _t(spark, base, "table_mappings"))
+
+
 def plan_external(spark, base, dry_run: bool = True):
     return _actions.plan_external(_t(spark, base, "table_mappings"), dry_run)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions import routes
-from stocktake.functions.names import drop_first_part, join_parts, quote_part, quoted_name, trim, trim_lower
+from stocktake.functions.names import drop_first_part, join_parts, quoted_name, trim, trim_lower
 from pyspark import StorageLevel
 from stocktake.functions.sql_text import (annotate, cte_definitions, name_parts, reference_tokens,
                                           shadowed_by_cte, significant, tokenize)
@@ -96,10 +96,8 @@ def target_lookup(inventory: DataFrame, view_only: bool = False, with_catalog: b
     return inv.groupBy(key.alias("key")).agg(F.min(triple).alias("target"))
 
 
-def _quoted_target(c: str = "target"):
-    t = F.col(c)
-    return quoted_name(F.coalesce(t.getField("tc"), F.lit("")), F.coalesce(t.getField("td"), F.lit("")),
-                       F.coalesce(t.getField("tt"), F.lit("")))
+def _target_name(name=quoted_name):
+    return name(*(F.coalesce(F.col("target").getField(part), F.lit("")) for part in ("tc", "td", "tt")))
 
 
 def rewrite_view_refs(object_ddl: DataFrame, inventory: DataFrame, text: ViewText | None = None) -> DataFrame:
@@ -110,13 +108,18 @@ def rewrite_view_refs(object_ddl: DataFrame, inventory: DataFrame, text: ViewTex
     that row's target, any other to the view's own target catalog under its
     database and name.  Every other character is kept.
     """
+    return _rewritten(object_ddl, inventory, text, quoted_name).select("full_name", "ddl")
+
+
+def _rewritten(object_ddl: DataFrame, inventory: DataFrame, text: ViewText | None, name) -> DataFrame:
+    """``rewrite_view_refs`` with names spelled by ``name``, and the catalog each view moves to."""
     text = view_text(object_ddl, text)
     lookup = target_lookup(inventory)
     own = (text.views.select("full_name", F.lower(drop_first_part("full_name")).alias("key"))
            .join(lookup, "key")
-           .select("full_name", F.col("target.tc").alias("view_catalog"), _quoted_target().alias("own_name")))
-    mapped = _quoted_target()
-    fallback = quoted_name(F.coalesce(F.col("view_catalog"), F.lit("")), F.col("ref_db"), F.col("ref_name"))
+           .select("full_name", F.col("target.tc").alias("view_catalog"), _target_name(name).alias("own_name")))
+    mapped = _target_name(name)
+    fallback = name(F.coalesce(F.col("view_catalog"), F.lit("")), F.col("ref_db"), F.col("ref_name"))
     repl = (text.refs.join(lookup, "key", "left").join(own.select("full_name", "view_catalog"), KEYS)
             .select(*KEYS, "pos", F.concat(F.when(F.col("target").isNotNull(), mapped).otherwise(fallback),
                                            F.col("trail")).alias("new_full")))
@@ -127,18 +130,20 @@ def rewrite_view_refs(object_ddl: DataFrame, inventory: DataFrame, text: ViewTex
                .agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("new_full", "full").alias("t")))).alias("ts"))
                .select(*KEYS, F.array_join(F.transform("ts", lambda x: x.getField("t")), "").alias("body")))
     return (rebuilt.join(own, KEYS)
-            .select(*KEYS, F.concat(F.lit("CREATE VIEW "), F.col("own_name"), F.lit(" "), F.col("body")).alias("ddl")))
+            .select(*KEYS, F.concat(F.lit("CREATE VIEW "), F.col("own_name"), F.lit(" "), F.col("body")).alias("ddl"), "view_catalog"))
 
 
-def plan_views(object_ddl: DataFrame, inventory: DataFrame, text: ViewText | None = None) -> DataFrame:
-    """A create-or-replace command per view, rejected unless it lands in the view's target catalog."""
-    rewritten = rewrite_view_refs(object_ddl, inventory, text)
+def plan_views(object_ddl: DataFrame, inventory: DataFrame, text: ViewText | None = None, name=quoted_name) -> DataFrame:
+    """A create-or-replace command per view, rejected unless it lands in the view's target catalog.
+
+    ``name`` spells the names in commands from catalog, database and table.
+    """
+    rewritten = _rewritten(object_ddl, inventory, text, name)
     rows = target_lookup(inventory, view_only=True, with_catalog=True)
     j = rewritten.join(rows, F.lower(rewritten["full_name"]) == rows["key"])
     command = F.regexp_replace("ddl", r"^CREATE VIEW", "CREATE OR REPLACE VIEW")
     tc = F.col("target.tc")
-    prefix = F.concat(F.lit("CREATE OR REPLACE VIEW "), quote_part(tc), F.lit("."))
-    ok = tc.isNotNull() & F.coalesce(command.startswith(prefix), F.lit(False))
+    ok = F.coalesce(F.col("view_catalog") == tc, F.lit(False)) & command.isNotNull()
     target = F.concat_ws(".", F.coalesce(tc, F.lit("")), F.coalesce(F.col("target.td"), F.lit("")),
                          F.coalesce(F.col("target.tt"), F.lit("")))
     null = F.lit(None).cast("string")

@@ -10,36 +10,25 @@ each phase appends its rows to the log in a single write.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.functions.names import join_normalised, join_parts
+from stocktake.functions.names import join_normalised, join_parts, quoted_name
 from stocktake.functions.routes import is_external, is_view
 from stocktake.operators import audit, ddl, lineage, routing
 from stocktake.operators.tables import (adopt_external_table, append_log, clone_table, compact_table,
-                                        drop_registration, ensure_database, ensure_log_table, restore_compaction,
-                                        split_name)
+                                        drop_registration, ensure_log_table, literal, restore_compaction)
 from stocktake.plans.actions import (dry_run_log_rows, log_rows, plan_external, plan_managed,
                                      with_log_columns)
+from stocktake.plans.targets import SessionNames, create_target_databases, session_definition
 from stocktake.session import cut_lineage
 from stocktake.sources.catalog_scan import RowSink
 from stocktake.sources.inventory import load_inventory
 from stocktake.sources.schemas import LOG_COLUMNS, MIGRATION_LOG
 
-SOURCE_CATALOG_ALIASES = {"hive_metastore": "spark_catalog"}
-
-
-def physical_name(name: str, aliases=None) -> str:
-    """Map a logical three-part name onto the session's catalogs (the old catalog is the session's)."""
-    aliases = SOURCE_CATALOG_ALIASES if aliases is None else aliases
-    parts = split_name(name)
-    if len(parts) == 3 and parts[0].lower() in aliases:
-        parts[0] = aliases[parts[0].lower()]
-    return ".".join("`" + p.replace("`", "``") + "`" for p in parts)
-
-
 def _error_text(exc: Exception) -> str:
     return str(exc).strip() or type(exc).__name__
 
@@ -54,8 +43,11 @@ def check_run(inventory: DataFrame, owner: str) -> None:
                          + ", ".join(f"{r.source_database}.{r.source_table} -> {r.target_catalog!r}" for r in bad.take(3)))
 
 
-def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delta",)) -> DataFrame:
-    """Every inventory row of a real run with its route, action, command, target and view level."""
+def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delta",), name=quoted_name) -> DataFrame:
+    """Every inventory row of a real run with its route, action, command, target and view level.
+
+    ``name`` spells the names in view commands from catalog, database and table.
+    """
     null = F.lit(None).cast("string")
     tables = inventory.where(~F.coalesce(is_view(), F.lit(False)))  # a view is created, wherever its row says it lies
     ext = plan_external(tables, dry_run=False)
@@ -80,7 +72,7 @@ def migration_plan(inventory: DataFrame, object_ddl: DataFrame, cloneable=("delt
     text = ddl.ViewText(object_ddl)
     edges = cut_lineage(ddl.view_dependencies(object_ddl, text))
     levels = lineage.view_levels(views, edges)
-    pv = ddl.keep_column_lists(ddl.plan_views(object_ddl, inventory, text), object_ddl, text)
+    pv = ddl.keep_column_lists(ddl.plan_views(object_ddl, inventory, text, name), object_ddl, text)
     pv = pv.withColumn("key", F.lower(drop_catalog("source_table")))
     view_rows = (inventory.where(is_view())
                  .select(join_parts("source_catalog", "source_database", "source_table").alias("source_table"),
@@ -127,26 +119,42 @@ OUTCOME_SCHEMA = ("source_table string, target_table string, table_location stri
                   "table_provider string, command string, status string, description string")
 
 
-def _run_commands(spark: SparkSession, plan: DataFrame, action: str, run) -> DataFrame:
+def _run_commands(spark: SparkSession, plan: DataFrame, action: str, run, parallel: int = 1) -> DataFrame:
     """Carry out the plan rows of one action in plan order; returns one outcome row per attempt.
 
-    Outcomes are written out in bounded chunks, so a run over a very large
-    inventory never holds all of them on the driver.
+    Up to ``parallel`` commands run at once, each with its own Spark jobs; a
+    view level starts when the one below it is done.  Outcomes are written out
+    in bounded chunks, so a run over a very large inventory never holds all of
+    them on the driver.
     """
     out = RowSink(spark, OUTCOME_SCHEMA, "outcomes-" + action.lower())
-    ordered = plan.where(F.col("action") == action).orderBy(F.col("level").asc_nulls_last(), "source_table")
-    for r in ordered.toLocalIterator():
+
+    def attempt(r) -> tuple:
         command = r.command
         try:
-            result = run(r)
-            if len(result) == 3:
-                command, status, description = result
-            else:
-                status, description = result
+            *own, status, description = run(r)
+            command = own[0] if own else command
         except Exception as exc:
             status, description = "ERROR", _error_text(exc)
-        out.add((r.source_table, r.target_table, r.table_location, r.table_type, r.table_provider,
-                 command, status, description))
+        return (r.source_table, r.target_table, r.table_location, r.table_type, r.table_provider,
+                command, status, description)
+
+    running, level = set(), None
+
+    def finish(most_left: int) -> None:
+        nonlocal running
+        while len(running) > most_left:
+            done, running = wait(running, return_when=FIRST_COMPLETED)
+            for future in done:
+                out.add(future.result())
+
+    ordered = plan.where(F.col("action") == action).orderBy(F.col("level").asc_nulls_last(), "source_table")
+    with ThreadPoolExecutor(parallel) as pool:
+        for r in ordered.toLocalIterator():
+            finish(0 if r.level != level else parallel - 1)
+            level = r.level
+            running.add(pool.submit(attempt, r))
+        finish(0)
     return out.frame()
 
 
@@ -169,11 +177,11 @@ def capture_definitions(spark: SparkSession, inventory: DataFrame, captured_at)
     wanted = (inventory.where(view | (is_external() & (F.col("table_provider") == "hive")))
               .select(name.alias("full_name"), F.trim("source_database").alias("namespace"),
                       F.when(view, "VIEW").otherwise("TABLE").alias("kind")).distinct())
-    found = RowSink(spark, DEFINITIONS, "definitions")
+    found, names = RowSink(spark, DEFINITIONS, "definitions"), SessionNames(spark)
     for r in wanted.toLocalIterator():
         form = "" if r.kind == "VIEW" else " AS SERDE"
         try:
-            text = spark.sql(f"SHOW CREATE TABLE {physical_name(r.full_name)}{form}").first()[0]
+            text = spark.sql(f"SHOW CREATE TABLE {names.of(r.full_name)}{form}").first()[0]
         except AnalysisException:
             continue
         found.add((r.full_name, r.namespace, r.kind, text, captured_at))
@@ -183,7 +191,7 @@ def capture_definitions(spark: SparkSession, inventory: DataFrame, captured_at)
 def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: str, dry_run: bool = True, *,
             replies: DataFrame | None = None, object_ddl: DataFrame | None = None, execution_time=None,
             cloneable=("delta",), batch_id: int | None = None, resume: bool = False,
-            compact: bool = True, with_owners: bool = False):
+            compact: bool = True, with_owners: bool = False, mount: str | None = None, parallel: int = 8):
     """Migrate the inventory returned by ``inventory_query``; returns the batch's log rows.
 
     A dry run covers external tables only and changes no table but the log.
@@ -191,6 +199,9 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
     source and target name; without them each location is checked or
     registered directly.  ``object_ddl`` holds captured definitions for
     re-creating Hive tables and views; without it they are read from the catalog.
+    Locations lie below ``mount``, if given.  Up to ``parallel`` objects are
+    moved at once.  Target catalogs that the session doesn't know are stood for
+    by databases of its own one (``plans.targets``).
     """
     inventory = cut_lineage(load_inventory(spark, inventory_query))
     check_run(inventory, owner)
@@ -203,6 +214,11 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
     elif resume:
         inventory = cut_lineage(skip_logged(inventory, spark.table(log_table), batch_id))
     execution_time = execution_time or _dt.datetime.now()
+    names = SessionNames(spark)
+
+    def location(r) -> str:
+        return f"{mount}/{r.table_location}" if mount else r.table_location
+
 
     if dry_run:
         if replies is not None:
@@ -211,7 +227,7 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
             plan = plan_external(inventory, dry_run=True).withColumn("level", F.lit(None).cast("int"))
             plan = plan.withColumn("command", F.lit(""))
             checked = _run_commands(spark, plan, "CHECK", lambda r: adopt_external_table(
-                spark, None, physical_name(r.target_table), r.table_location, r.table_provider, dry_run=True))
+                spark, None, names.of(r.target_table), location(r), r.table_provider, dry_run=True), parallel)
             noted = with_log_columns(plan.where(F.col("action") == "NONE")
                                      .withColumn("status", F.lit("")).withColumn("description", F.lit("")),
                                      True, batch_id, execution_time)
@@ -219,32 +235,33 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
         append_log(rows, log_table)
     else:
         ddl_rows = object_ddl if object_ddl is not None else capture_definitions(spark, inventory, execution_time)
-        plan = cut_lineage(migration_plan(inventory, ddl_rows, cloneable))
+        plan = cut_lineage(migration_plan(inventory, ddl_rows, cloneable, names.column))
+        create_target_databases(spark, inventory)
+        hive = spark.conf.get("spark.sql.catalogImplementation") == "hive"
         # External phase.
         external = None
         if replies is not None:
             adopted = log_rows(inventory, replies, batch_id, execution_time)
         else:
             def adopt(r):
-                status, description = adopt_external_table(
-                    spark, physical_name(r.source_table), physical_name(r.target_table), r.table_location,
-                    r.table_provider, dry_run=False)
-                return (f"CREATE TABLE {r.target_table} LIKE {r.source_table} LOCATION '{r.table_location}'",
+                status, _ = adopt_external_table(spark, names.of(r.source_table), names.of(r.target_table), location(r),
+                                                 r.table_provider, dry_run=False)
+                return (f"CREATE TABLE {r.target_table} LIKE {r.source_table} LOCATION {literal(r.table_location)}",
                         status, f"Table {r.target_table} created")
 
-            external = _run_commands(spark, plan, "ADOPT", adopt)
+            external = _run_commands(spark, plan, "ADOPT", adopt, parallel)
             adopted = None
 
         def recreate(r):
             if r.command is None:
                 raise ValueError("No definition captured for " + r.source_table)
-            target = physical_name(r.target_table)
-            ensure_database(spark, target)
+            target = names.of(r.target_table)
+            command = session_definition(r.command, target, hive, mount)
             drop_registration(spark, target)
-            spark.sql(r.command)
-            return "SUCCESS", f"Table {r.target_table} created"
+            spark.sql(command)
+            return command, "SUCCESS", f"Table {r.target_table} created"
 
-        recreated = _run_commands(spark, plan, "RECREATE", recreate)
+        recreated = _run_commands(spark, plan, "RECREATE", recreate, parallel)
         external = recreated if external is None else external.unionByName(recreated)
         ext_rows = _outcome_rows(spark, external, False, batch_id, execution_time)
         if adopted is not None:
@@ -253,21 +270,20 @@ def migrate(spark: SparkSession, inventory_query: str, owner: str, log_table: st
         # Managed phase.
 
         def clone(r):
-            clone_table(spark, physical_name(r.source_table), physical_name(r.target_table))
+            clone_table(spark, names.of(r.source_table), names.of(r.target_table))
             return "SUCCESS", f"Table {r.target_table} created"
 
-        managed = _run_commands(spark, plan, "CLONE", clone)
+        managed = _run_commands(spark, plan, "CLONE", clone, parallel)
         rejected = with_log_columns(plan.where((F.col("route") == "MANAGED") & (F.col("action") == "REJECT")),
                                     False, batch_id, execution_time)
         append_log(_outcome_rows(spark, managed, False, batch_id, execution_time).unionByName(rejected), log_table)
         # View phase, in level order; views that cannot be ordered or planned are logged as errors.
 
         def create_view(r):
-            ensure_database(spark, physical_name(r.target_table))
             spark.sql(r.command)
             return "SUCCESS", f"View {r.target_table} created"
 
-        created = _run_commands(spark, plan, "VIEW", create_view)
+        created = _run_commands(spark, plan, "VIEW", create_view, parallel)
         failed_views = with_log_columns(plan.where((F.col("route") == "VIEW") & (F.col("action") != "VIEW")),
                                         False, batch_id, execution_time)
         skipped = with_log_columns(plan.where(F.col("route") == "UNROUTED"), False, batch_id, execution_time)

@@ -254,3 +254,62 @@ def test_resumed_run_skips_logged_rows(spark, db, scratch_dir):
     got = sorted((r.source_table.split(".")[-1], r.status) for r in out.collect())
     assert got == [("m1", "ERROR"), ("m2", "SUCCESS")]
     assert not spark.catalog.tableExists(f"{dst}.m1") and spark.table(f"{dst}.m2").count() == 4
+
+
+def test_targets_of_unknown_catalogs_lie_in_databases_of_their_own(spark, db):
+    """One run over a copied table, an adopted one and views on both; a second run gives the same."""
+    spark.range(5).selectExpr("id", "id * 2 AS v").write.format("parquet").saveAsTable(f"{db}.m")
+    spark.range(3).write.parquet(spark.conf.get("spark.sql.warehouse.dir") + f"/{db}_mount/s3://b/e/dt=2024-01-01")
+    target = {"target_catalog": " Lake ", "target_database": db, "source_database": db}
+    h.inventory(spark, [
+        {**target, "source_table": "m", "target_table": "m", "table_type": "MANAGED", "table_provider": "delta"},
+        {**target, "source_table": "e", "target_table": "e_new", "table_location": "s3://b/e"},
+        {**target, "source_table": "top", "target_table": "top", "table_type": "VIEW", "table_provider": "", "table_location": ""},
+        {**target, "source_table": "low", "target_table": "low", "table_type": "VIEW", "table_provider": "", "table_location": ""},
+    ]).createOrReplaceTempView("lake_inventory")
+    ddl = h.views(spark, [(f"hive_metastore.{db}.top", db, f"CREATE VIEW {db}.top AS SELECT * FROM low JOIN m USING (id)"),
+                          (f"hive_metastore.{db}.low", db, f"CREATE VIEW {db}.low AS SELECT id, dt FROM {db}.e")])
+    mount = spark.conf.get("spark.sql.warehouse.dir") + f"/{db}_mount"
+    for _ in range(2):
+        rows = migrate(spark, "SELECT * FROM lake_inventory", "owners", f"{db}.log", dry_run=False, object_ddl=ddl, mount=mount)
+        assert {r.source_table.split(".")[-1]: r.status for r in rows.collect()} == dict.fromkeys(("m", "e", "top", "low"), "SUCCESS")
+        assert [r.id for r in spark.table(f"lake__{db}.top").orderBy("id").collect()] == [0, 1, 2]
+        assert spark.table(f"lake__{db}.e_new").columns == ["id", "dt"]
+
+
+def test_independent_copies_overlap_and_levels_wait(spark):
+    import threading
+    import time
+
+    from stocktake.pipeline import _run_commands
+
+    plan = spark.createDataFrame([(f"t{i}", "x", None, None, None, "VIEW", "", i // 4) for i in range(8)],
+                                 "source_table string, target_table string, table_location string, table_type string, "
+                                 "table_provider string, action string, command string, level int")
+    running, most, ended, lock = set(), [0], [], threading.Lock()
+
+    def run(row):
+        with lock:
+            assert all(level >= row.level - 1 for level in ended) and (row.level == 0 or ended.count(0) == 4)
+            running.add(row.source_table)
+            most[0] = max(most[0], len(running))
+        time.sleep(0.3)
+        with lock:
+            running.discard(row.source_table)
+            ended.append(row.level)
+        return "SUCCESS", ""
+
+    assert {r.status for r in _run_commands(spark, plan, "VIEW", run, 3).collect()} == {"SUCCESS"}
+    assert most[0] == 3
+
+
+def test_hive_definition_in_a_session_without_hive():
+    from stocktake.plans.targets import session_definition
+
+    text = ("CREATE TABLE main.d.t (\n  `a` INT COMMENT 'LOCATION (x)',\n  `b` STRING)\nPARTITIONED BY (dt STRING)\n"
+            "ROW FORMAT SERDE 'x'\nWITH SERDEPROPERTIES (\n  'field.delim' = '|')\nSTORED AS INPUTFORMAT 'y'\nOUTPUTFORMAT 'z'\n"
+            "LOCATION 's3://b/t'\nTBLPROPERTIES (\n  'k' = '1')\n")
+    assert session_definition(text, "`c`.`t`", hive=False, mount="/m") == (
+        "CREATE TABLE `c`.`t` (\n  `a` INT COMMENT 'LOCATION (x)',\n  `b` STRING)\nUSING csv OPTIONS ('sep' = '|')\n"
+        "PARTITIONED BY (dt STRING)\nLOCATION '/m/s3://b/t'")
+    assert "STORED AS" in session_definition(text, "`c`.`t`", hive=True)
