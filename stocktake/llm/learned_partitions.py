@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 8192
 PART_ROWS = 1024
+LEAST_PART_ROWS = 128  # in small tables, which are cut in four at most
 MOST_PARTS = 64
 GRAPH_NEIGHBOURS = 16
 LEAST_RECALL = 0.96
@@ -39,8 +40,8 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """The other vectors with the largest inner products, for each vector."""
     found = []
-    for at in range(0, len(vectors), 1024):
-        scores = vectors[at:at + 1024] @ vectors.T
+    for at in range(0, len(vectors), 256):
+        scores = vectors[at:at + 256] @ vectors.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
         found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
     return np.concatenate(found)
@@ -70,7 +71,8 @@ def balanced_parts(graph: np.ndarray, levels: int, random: np.random.Generator)
 
 def train_router(sample: np.ndarray, rows: int, seed: int = 7) -> Router:
     """Learn parts for ``rows`` vectors in all from a sample of them."""
-    levels = int(np.log2(np.clip(min(rows, 8 * len(sample)) / PART_ROWS, 1, MOST_PARTS)))
+    rows = min(rows, 8 * len(sample))
+    levels = int(np.log2(np.clip(max(rows / PART_ROWS, min(4, rows / LEAST_PART_ROWS)), 1, MOST_PARTS)))
     if not levels or len(sample) <= 2 * GRAPH_NEIGHBOURS:
         return Router(np.zeros((sample.shape[1] + 1, 1)), 1)
     random, parts = np.random.default_rng(seed), 1 << levels
@@ -92,6 +94,21 @@ def train_router(sample: np.ndarray, rows: int, seed: int = 7) -> Router:
     return Router(weights, 1 + int(np.quantile(needed, LEAST_RECALL, method="higher")))
 
 
+def learn_router(sample: DataFrame, rows: int) -> Router:
+    """``train_router`` in one task over a bounded sample; only the weights come back."""
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [_vectors(batch["embedding"]).astype(np.float32) for batch in batches if len(batch)]
+        if parts:
+            router = train_router(np.concatenate(parts), rows)
+            yield pd.DataFrame({"weights": [router.weights.astype(np.float64).tobytes()], "probes": [router.probes],
+                                "parts": [router.weights.shape[1]]})
+
+    found = sample.select("embedding").coalesce(1).mapInPandas(train, "weights binary, probes int, parts int").first()
+    if found is None:
+        return Router(np.zeros((1, 1)), 1)
+    return Router(np.frombuffer(found["weights"]).reshape(-1, found["parts"]), found["probes"])
+
+
 def _vectors(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
@@ -116,8 +133,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     common = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size, rows = (common["size"], common["count"]) if common else (1, 0)
     sound = sound.where(F.size("embedding") == size)
-    sample = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
-    router = train_router(_vectors(sample["embedding"]) if len(sample) else np.zeros((0, size)), rows)
+    router = learn_router(sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS), rows)
 
     smallest = Window.partitionBy("embedding").orderBy("vec_id")
     groups = (sound.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= count + 1)
