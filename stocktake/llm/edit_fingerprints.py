@@ -74,6 +74,11 @@ def fingerprints(data: np.ndarray, bounds: np.ndarray) -> list[str]:
     return [digits[i:i + width] for i in range(0, len(digits), width)]
 
 
+def column_fingerprints(texts: pa.Array) -> list[str]:
+    """The fingerprint of each text of an Arrow column."""
+    return [own for _, data, bounds in slices(texts) for own in fingerprints(data, bounds)]
+
+
 def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``docs`` with a fingerprint column for each text column, as ``{text column: new column}``.
 
@@ -85,8 +90,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pa.array([own for _, data, bounds in slices(batch.column(text)) for own in fingerprints(data, bounds)],
-                              pa.string()) for text in columns]
+            found = [pa.array(column_fingerprints(batch.column(text)), pa.string()) for text in columns]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *columns.values()])
 
     return docs.mapInArrow(add, docs.withColumns({name: F.lit("") for name in columns.values()}).schema)
