@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.text_arrays import ROW, SHARES, share, small_batches, with_row
+from stocktake.llm.text_arrays import ROW, SHARES, keeps_names, share, small_batches, with_row
 
 # A comment, an element whose content is no text, or a tag with its attributes.
 MARKUP = re.compile(
@@ -49,6 +49,7 @@ PAGE_TOP_NAMES = {"header", "masthead", "topbar"}
 NEVER_ARTICLE = {"head", "nav", "footer", "menu", "button"}
 READER_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 ARTICLE = re.compile(r"/article[^/]*$")
+IN_ARTICLE = re.compile(r"/article(?:\.[^/]*)?(?:/|$)")
 MAIN = re.compile(r"/(?:main[^/]*|[^/]*\.main)$")
 # Fewer pages can have a text in common by chance, as copies of one article do.
 TEMPLATE_PAGES = 3
@@ -205,7 +206,8 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 times = Counter(element.path for element in elements if not element.side)
                 chars = text_under(elements, blocks)
                 for at, block, headline in blocks:
-                    if headline:  # an article's own, even if others have the same
+                    # An article's own, even if others have the same.
+                    if headline or IN_ARTICLE.search(elements[at].path):
                         continue
                     token = text_token(elements[at].path, block)
                     times[token] += 1
@@ -266,12 +268,14 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return common.mapInArrow(build, "host string, slot string, texts array<string>")
 
 
+@keeps_names
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``: the article of each page, one block a line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out, and so is text that most pages of a host
-    have at the same place, from three pages on.  A null or empty page gives an empty text.
+    have at the same place, from three pages on; what an ``<article>`` element
+    holds only goes if its markup says that it is one of these.  A null or empty page gives an empty text.
     Pages without a url, or with a repeated one, count like any other.  Other
     columns pass through, but for ``text``, which is replaced.
     """

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm import cuckoo
-from stocktake.llm.text_arrays import ROW, SPACES, share, small_batches, with_row
+from stocktake.llm.text_arrays import ROW, SPACES, keeps_names, share, small_batches, with_text_number
 from stocktake.session import cut_lineage
 
 LEAST_CHARACTERS = 10
@@ -147,6 +147,7 @@ def _broadcast_filters(index: LineIndex) -> dict[int, bytes] | None:
     return {row.shard: bytes(row.table) for row in index.filters.collect()}
 
 
+@keeps_names
 def dedup_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """``docs`` without the long lines that a document with a smaller id has too.
 
@@ -158,7 +159,7 @@ def dedup_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     through.  ``index`` must hold ``docs``.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    rows = with_row(docs, *docs.columns)
+    rows = with_text_number(docs, *docs.columns)
     tables, shards = _broadcast_filters(index), index.shards
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,14 +195,14 @@ def dedup_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     counted = rows.withColumns({"n_lines": F.lit(0).cast("long"), "__keys": F.array(F.lit(b""))})
     probed = rows.mapInArrow(probe, counted.schema)
     doubtful = probed.where(F.size("__keys") > 0)
-    repeats = (doubtful.select(ROW, F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_DOCUMENT)).alias("own"),
-                               F.explode("__keys").alias("key"))
-               .withColumn("share", share("own"))
+    # The number of a row may be that of another document too, if rarely.
+    own = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_DOCUMENT))
+    repeats = (doubtful.select(ROW, own.alias("own"), F.explode("__keys").alias("key")).withColumn("share", share("own"))
                .join(first_documents(index.references), ["key", "share"]).where("own != first_doc")
-               .groupBy(ROW).agg(F.collect_list("key").alias("__keys")))
+               .groupBy(ROW, F.col("own").alias("__own")).agg(F.collect_set("key").alias("__keys")))
     names = [*docs.columns, "n_lines", "n_dropped"]
     unchanged = probed.where(F.size("__keys") == 0).withColumn("n_dropped", F.lit(0).cast("long")).select(*names)
-    changed = (doubtful.drop("__keys").join(repeats, ROW, "left")
+    changed = (doubtful.drop("__keys").withColumn("__own", own).join(repeats, [ROW, "__own"], "left").drop("__own")
                .withColumn("__keys", F.coalesce("__keys", F.array().cast("array<binary>"))))
     return unchanged.unionAll(changed.mapInArrow(drop, unchanged.schema))
 

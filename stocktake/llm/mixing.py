@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocktake.llm.text_arrays import ROW, with_row, word_counts
+from stocktake.llm.text_arrays import ROW, keeps_names, with_row, word_counts
 from stocktake.session import cut_lineage
 
 WEIGHTS = (5, 2, 1)
@@ -155,6 +155,7 @@ def whole_copies(sizes: np.ndarray, taken: np.ndarray, chances: np.ndarray) -> n
     return copies + up
 
 
+@keeps_names
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
     """``docs`` as the mix has them, in whole copies.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm.components import components
-from stocktake.llm.text_arrays import ROW, mix, slices, with_row, words
+from stocktake.llm.text_arrays import ROW, keeps_names, mix, slices, with_row, words
 from stocktake.session import cut_lineage
 
 BANDS, BINS_PER_BAND = 24, 4
@@ -258,6 +258,7 @@ def _grouped(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("least.doc_id")).alias("kept"), (F.col(ROW) == F.col(f"least.{ROW}")).alias("first"))
 
 
+@keeps_names
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``."""
     rows = cut_lineage(with_row(docs, *docs.columns))

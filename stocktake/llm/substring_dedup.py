@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.text_arrays import ROW, Words, run_hashes, slices, with_row, words
+from stocktake.llm.text_arrays import ROW, Words, keeps_names, run_hashes, slices, with_text_number, words
 
 WINDOW_WORDS = 50
 NONE = np.iinfo(np.uint64).max
@@ -76,6 +76,7 @@ def _hash_set(column: pa.Array) -> np.ndarray:
     return np.unique(column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
 
 
+@keeps_names
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the words of any window that also starts somewhere else.
 
@@ -86,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     through.  Windows are compared by 64-bit hashes.
     """
     docs = docs.drop("n_words", "n_removed")
-    rows = with_row(docs, *docs.columns)
+    rows = with_text_number(docs, *docs.columns)
 
     def half_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

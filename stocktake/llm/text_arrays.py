@@ -7,9 +7,9 @@ no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,25 @@ def with_row(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias(ROW), *(docs[c] for c in columns))
 
 
+def with_text_number(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` under a number made from ``doc_id`` and ``text``.
+
+    Every read gives a row the same number, however its table is split.  Rows
+    that are equal in both share it.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias(ROW), *(docs[c] for c in columns))
+
+
+def keeps_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator that adds columns starting with ``__`` on its way: those of the table itself stay as they are."""
+    @wraps(operator)
+    def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+        own = {name: f"own {name[2:]}" for name in table.columns if name.startswith("__")}
+        found = operator(table.withColumnsRenamed(own), *args, **kwargs)
+        return found.withColumnsRenamed({given: name for name, given in own.items()})
+    return run
+
+
 def share(column: str) -> Column:
     """One of ``SHARES`` numbers, by which the rows of a frequent key are dealt to several tasks."""
     return F.pmod(F.xxhash64(column), F.lit(SHARES)).cast("int")

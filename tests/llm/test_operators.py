@@ -61,7 +61,7 @@ def test_near_duplicates_match_all_pairs(docs):
     for i, (doc_id, _) in enumerate(rows):
         least[root[i]].append(doc_id)
     expected = Counter((doc_id, len(sets[i]), min(least[root[i]])) for i, (doc_id, _) in enumerate(rows))
-    found = near_duplicates.near_duplicates(docs.where("doc_id is not null").drop("__row"))
+    found = near_duplicates.near_duplicates(docs.where("doc_id is not null"))
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == expected
 
 
@@ -94,7 +94,7 @@ def test_repeated_passages_match_plain_windows(docs):
     for (doc_id, _), own in zip(rows, words, strict=True):
         gone = {i + k for i in range(len(own) - length + 1) if times[tuple(own[i:i + length])] > 1 for k in range(length)}
         expected[doc_id, len(own), len(gone), " ".join(w for i, w in enumerate(own) if i not in gone)] += 1
-    found = substring_dedup.remove_repeated_passages(docs.drop("__row"), length).collect()
+    found = substring_dedup.remove_repeated_passages(docs, length).collect()
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in found) == expected
 
 
@@ -135,19 +135,19 @@ def test_tokens_equal_the_reference_tokenizer(docs):
     lines = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.parse_ranks(lines),
                               special_tokens={})
-    for row in byte_bpe.encode_and_decode(docs.drop("__row"), lines).collect():
+    for row in byte_bpe.encode_and_decode(docs, lines).collect():
         ids = known.encode_ordinary(row.text or "")
         assert bytes(row.ids) == struct.pack(f"<{len(ids)}I", *ids)
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
 def test_mix_comes_near_its_targets(docs):
-    rows = mixing.mix_sources(docs.drop("__row")).collect()
+    rows = mixing.mix_sources(docs).collect()
     assert all(0 <= r.taken <= 3 * r.size for r in rows) and len(rows) == docs.count()
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 4 * mixing.BLOCK_WORDS  # a last block can be short, three times
-    assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix_sources(docs.drop("__row")).collect()))
+    assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix_sources(docs).collect()))
 
 
 def test_whole_copies_meet_the_targets(spark):
@@ -268,7 +268,35 @@ def test_nearest_vectors_match_all_pairs(spark):
             i for _, i in sorted((round(s, 9), i) for s, i in scores)[:5]]
 
 
+@pytest.mark.parametrize("count", [600, 5000])
+def test_vectors_in_several_parts_are_found(spark, count):
+    random = np.random.default_rng(4)
+    centres = random.normal(size=(40, 16))
+    rows = (centres[random.integers(0, 40, count)] + 0.7 * random.normal(size=(count, 16))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    assert learned_partitions.learn_router(vectors, count).weights.shape[1] == 4
+    found = {(r.query_id, r.vec_id) for r in learned_partitions.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).collect()}
+    scores = np.float64(rows[::20]) @ np.float64(rows).T
+    scores[np.arange(len(scores)), np.arange(0, count, 20)] = -np.inf
+    wanted = {(20 * query, int(near)) for query, order in enumerate(np.argsort(-scores, axis=1)[:, :20]) for near in order}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_articles_keep_text_that_pages_share(spark):
+    page = ("<html><body><nav>Home</nav><article><h1>Title {0}</h1><h2>Background</h2><p>Text {0}.</p><h2>Sources</h2>"
+            "<p>The same end.</p><div class='advert'>Buy!</div></article></body></html>")
+    pages = spark.createDataFrame([(i, f"https://made-up.example/{i}", page.format(i)) for i in range(5)],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_extraction.extract_articles(pages).collect()} == {
+        i: f"Title {i}\nBackground\nText {i}.\nSources\nThe same end." for i in range(5)}
+
+
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicates, substring_dedup.remove_repeated_passages,
-                                 mixing.mix_sources, lambda d: line_dedup.dedup_lines(d, line_dedup.index_lines(d))])
+                                 mixing.mix_sources, lambda d: line_dedup.dedup_lines(d, line_dedup.index_lines(d)),
+                                 near_duplicates.distinct_documents, mixing.mixed_documents,
+                                 lambda d: edit_fingerprints.add_fingerprints(d, {"text": "print"}),
+                                 lambda d: html_extraction.extract_articles(d.selectExpr("doc_id", "lang url", "text html", "__row")),
+                                 lambda d: learned_partitions.nearest_vectors(*[d.selectExpr(
+                                     "doc_id vec_id", "array(1f, 2f) embedding")] * 2)])
 def test_empty_tables_give_no_rows(docs, job):
-    assert job(docs.drop("__row").limit(0)).count() == 0
+    assert job(docs.limit(0)).count() == 0
