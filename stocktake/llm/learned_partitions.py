@@ -22,7 +22,8 @@ LEAST_PART_ROWS = 128  # in small tables, which are cut in four at most
 MOST_PARTS = 64
 GRAPH_NEIGHBOURS = 16
 LEAST_RECALL = 0.96
-BLOCK_ROWS = 4096
+TASK_ROWS = 1 << 16  # vectors that a task holds, more or less
+QUERY_BLOCKS = 4
 
 
 @dataclass
@@ -142,38 +143,48 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     asked = sound.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
     asked_groups = asked.groupBy("embedding").agg(F.min("vec_id").alias("id"))
 
+    parts = router.weights.shape[1]
+    # Neighbouring parts share a task as long as they are small, so that it returns one answer for all of them.
+    areas = max(1, min(parts, rows // TASK_ROWS))
+
     def routed(frame: DataFrame, probes: int) -> DataFrame:
         def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
                     yield batch.assign(parts=list(router.parts(_vectors(batch["embedding"]), probes).astype(np.int32)))
         return (frame.select("id", "embedding").mapInPandas(route, "id long, embedding array<float>, parts array<int>")
-                .select("id", "embedding", F.explode("parts").alias("part")))
+                .select("*", F.explode(F.array_distinct(F.transform(
+                    "parts", lambda part: F.floor(part * areas / parts).cast("int")))).alias("area")))
 
-    # Parts meet block by block, so that a task holds a bounded number of vectors at any size.
-    blocks = 1 + 2 * rows // (router.weights.shape[1] * BLOCK_ROWS)
+    # Vectors and queries meet block by block, so that a task holds a bounded number at any size.
+    blocks = 1 + 2 * rows // (areas * TASK_ROWS)
+    query_blocks = QUERY_BLOCKS * blocks
 
-    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
-        return frame.select("*", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(own),
-                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other))
+    def dealt(frame: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
+        return frame.select("*", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(own),
+                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def score(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asking) and len(held):
             held = held.sort_values("id", ignore_index=True)
             vectors, wanted = _vectors(held["embedding"]), min(count + 1, len(held))
-            for at in range(0, len(asking), 512):
-                some = _vectors(asking["embedding"].iloc[at:at + 512])
-                scores = some @ vectors.T
+            part_of = np.concatenate(held["parts"].to_numpy())
+            for at in range(0, len(asking), 64):
+                some = _vectors(asking["embedding"].iloc[at:at + 64])
+                sent = np.zeros((len(some), parts), bool)
+                for i, own in enumerate(asking["parts"].iloc[at:at + 64]):
+                    sent[i, own] = True
+                scores = np.where(sent[:, part_of], some @ vectors.T, -np.inf)
                 least = np.partition(scores, -wanted, axis=1)[:, -wanted]
-                query, near = np.nonzero(scores >= least[:, None] - 1e-12)
+                query, near = np.nonzero((scores >= least[:, None] - 1e-12) & (scores > -np.inf))
                 found.append(pd.DataFrame({"query": asking["id"].to_numpy()[at + query], "id": held["id"].to_numpy()[near],
                                            "score": (some[query] * vectors[near]).sum(axis=1)}))
         return pd.concat(found) if found else pd.DataFrame({"query": [], "id": [], "score": []})
 
-    place = ["part", "block", "query_block"]
-    scored = (dealt(routed(asked_groups, router.probes), "query_block", "block").groupBy(*place)
-              .cogroup(dealt(routed(groups, 1), "block", "query_block").groupBy(*place))
+    place = ["area", "block", "query_block"]
+    scored = (dealt(routed(asked_groups, router.probes), "query_block", query_blocks, "block", blocks).groupBy(*place)
+              .cogroup(dealt(routed(groups, 1), "block", blocks, "query_block", query_blocks).groupBy(*place))
               .applyInPandas(score, "query long, id long, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     nearest = (scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
