@@ -47,7 +47,7 @@ BURST_ENTRIES = 1 << 14
 RUN_ROWS = 1 << 16
 # Hashes that a task adds up at a time, and the part of each that tells phrases of one range apart.
 HASHES = 1 << 22
-KEY_BITS = 32
+KEY_BITS = 26
 # The filter of frequent phrases takes 16 MB at most.  Beyond some ten million of them it lets more of the rare
 # ones through, which are then counted for nothing; results stay the same.
 MOST_SLOTS = 1 << 21
@@ -210,8 +210,9 @@ class TaskHashes:
         self.waiting = []
         ranges = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
         own, firsts = np.unique(ranges, return_index=True)
-        steps = np.diff(keys.astype(np.uint32), prepend=np.uint32(0))
-        steps[firsts] = keys[firsts].astype(np.uint32)
+        inner = (keys & np.uint64((1 << KEY_BITS) - 1)).astype(np.uint32)
+        steps = np.diff(inner, prepend=np.uint32(0))
+        steps[firsts] = inner[firsts]
         counts = np.minimum(counts, LEAST_COUNT).astype(np.uint8)
         ends = [*firsts[1:].tolist(), len(keys)]
         spans = list(zip(firsts.tolist(), ends, strict=True)) if len(keys) else []
