@@ -431,32 +431,36 @@ def _stream_source(base: str, name: str) -> str:
     return p[:-1] + "[" + p[-1] + "]"
 
 
-def _run_stream(spark, result, name):
-    out = _scratch(spark, name)
-    return _streams.run_to_sink(result, out + "/result", out + "/checkpoint", is_path=True)
+def _run_upserts(spark, base, table, job, target, checkpoint):
+    """Without a target and a checkpoint of its own, a run starts anew in a scratch folder."""
+    if (target is None) != (checkpoint is None):
+        raise ValueError("a stream's target and checkpoint go together")
+    if target is None:
+        out = _scratch(spark, "stream-" + table)
+        target, checkpoint = out + "/state", out + "/checkpoint"
+    rows = _streams.read_stream(spark, _stream_source(base, table), table)
+    return _streams.run_upserts(rows, job, target, checkpoint)
 
 
-def stream_batch_status_counts(spark, base):
-    log = _streams.read_stream(spark, _stream_source(base, "migration_log"), "migration_log")
-    return _run_stream(spark, _streams.batch_status_counts(log), "batch-status-counts")
+def stream_batch_status_counts(spark, base, target: str | None = None, checkpoint: str | None = None):
+    return _run_upserts(spark, base, "migration_log", _streams.BATCH_STATUS_COUNTS, target, checkpoint)
 
 
-def stream_latest_status(spark, base):
-    log = _streams.read_stream(spark, _stream_source(base, "migration_log"), "migration_log")
-    return _run_stream(spark, _streams.latest_status_state(log), "latest-status")
+def stream_latest_status(spark, base, target: str | None = None, checkpoint: str | None = None):
+    return _run_upserts(spark, base, "migration_log", _streams.LATEST_STATUS, target, checkpoint)
 
 
-def stream_latest_sync_reply(spark, base):
-    replies = _streams.read_stream(spark, _stream_source(base, "sync_results"), "sync_results")
-    return _run_stream(spark, _streams.latest_sync_reply(replies), "latest-sync-reply")
+def stream_latest_sync_reply(spark, base, target: str | None = None, checkpoint: str | None = None):
+    return _run_upserts(spark, base, "sync_results", _streams.LATEST_SYNC_REPLY, target, checkpoint)
 
 
-def stream_daily_throughput(spark, base):
-    log = _streams.read_stream(spark, _stream_source(base, "migration_log"), "migration_log")
-    return _run_stream(spark, _streams.daily_throughput(log), "daily-throughput")
+def stream_daily_throughput(spark, base, target: str | None = None, checkpoint: str | None = None):
+    return _run_upserts(spark, base, "migration_log", _streams.DAILY_COUNTS, target, checkpoint)
 
 
-def stream_scan_inventory(spark, base):
+def stream_scan_inventory(spark, base, target: str | None = None, checkpoint: str | None = None):
     rows = _streams.read_stream(spark, _stream_source(base, "describe_rows"), "describe_rows")
     errors = _streams.read_stream(spark, _stream_source(base, "describe_errors"), "describe_errors")
-    return _run_stream(spark, _streams.scan_inventory(rows, errors), "scan-inventory")
+    out = _scratch(spark, "scan-inventory")
+    return _streams.run_to_sink(_streams.scan_inventory(rows, errors), target or out + "/result",
+                                checkpoint or out + "/checkpoint", is_path=True)

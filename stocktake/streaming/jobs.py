@@ -1,12 +1,23 @@
-"""Streaming jobs over an appended migration log, sync replies and scan output."""
+"""Streaming jobs over an appended migration log, sync replies and scan output.
+
+A job whose rows have a key keeps its state as an upserted table
+(``run_upserts``): rows lie in buckets of their key, and a micro-batch writes a
+new version of those buckets that it touches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators.audit import MIGRATED, latest_status
 from stocktake.operators.describe import KEYS, MARKER
+from stocktake.plans.status_table import STATUS_COLUMNS, newest
+from stocktake.session import cut_lineage
 from stocktake.sources.schemas import TABLES
 
 
@@ -47,6 +58,68 @@ def run_to_sink(result: DataFrame, target: str, checkpoint: str, is_path: bool =
     return spark.read.parquet(target) if is_path else spark.table(target)
 
 
+BUCKETS = 64
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """A state with one row per key: ``summarise`` makes it from input rows, ``combine`` from the rows of two states."""
+
+    keys: tuple[str, ...]
+    summarise: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+def current_state(spark: SparkSession, target: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+    """The latest version of each bucket of ``target``, or of some ``buckets`` ``before`` a micro-batch; None if there is none."""
+    versions = spark.read.option("basePath", target).option("ignoreMissingFiles", "true")
+    try:
+        stored = versions.parquet(f"{target}/version=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    known = stored
+    if before is not None:
+        known = known.where(F.col("version") < before)
+    if buckets is not None:
+        known = known.where(F.col("bucket").isin(buckets))
+    latest = known.groupBy("bucket").agg(F.max("version").alias("version")).collect()  # one row for each bucket
+    if not latest:
+        return None
+    chosen = F.lit(False)
+    for version in sorted({row.version for row in latest}):
+        own = [row.bucket for row in latest if row.version == version]
+        chosen = chosen | ((F.col("version") == version) & F.col("bucket").isin(own))
+    return stored.where(chosen).drop("version", "bucket")
+
+
+def run_upserts(rows: DataFrame, job: Upsert, target: str, checkpoint: str, once: bool = True):
+    """Keep the state of ``job`` in the folder ``target`` while ``rows`` stream in; returns it, or the running query.
+
+    ``target`` and ``checkpoint`` belong together.  After a stop, the next run
+    goes on with files it hasn't seen.  A micro-batch that was cut off is done
+    again from the versions before it, so no row counts twice.  Older versions
+    stay for readers; storage rules may expire them once newer ones exist.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        bucket = F.pmod(F.xxhash64(*job.keys), F.lit(BUCKETS)).cast("int")
+        new = cut_lineage(job.summarise(batch))
+        touched = [row[0] for row in new.select(bucket).distinct().collect()]
+        if touched:
+            held = current_state(batch.sparkSession, target, number, touched)
+            state = new if held is None else job.combine(held.unionByName(new))
+            (state.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
+             .partitionBy("bucket").parquet(f"{target}/version={number}"))
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if not once:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    found = current_state(rows.sparkSession, target)
+    return found if found is not None else job.summarise(rows.sparkSession.createDataFrame([], rows.schema))
+
+
 def batch_status_counts(log: DataFrame) -> DataFrame:
     """Rows per (batch_id, status), NULL status as its own group."""
     return log.groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("rows"))
@@ -74,6 +147,22 @@ def daily_throughput(log: DataFrame) -> DataFrame:
                  F.sum(F.when(st == "ERROR", 1).otherwise(0)).cast("bigint").alias("errors")))
 
 
+def _summed(keys: tuple[str, ...], *sums: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda states: states.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _newest_replies(states: DataFrame) -> DataFrame:
+    newest_reply = F.max(F.struct("responded_at", "status_code", "description")).alias("r")
+    return (states.groupBy("source_table", "target_table").agg(newest_reply, F.sum("replies").alias("replies"))
+            .select("source_table", "target_table", "r.status_code", "r.description", "r.responded_at", "replies"))
+
+
+LATEST_STATUS = Upsert(("source_table",), lambda log: latest_status(log).select(*STATUS_COLUMNS), newest)
+BATCH_STATUS_COUNTS = Upsert(("batch_id", "status"), batch_status_counts, _summed(("batch_id", "status"), "rows"))
+DAILY_COUNTS = Upsert(("day",), daily_throughput, _summed(("day",), "attempts", "successes", "errors"))
+LATEST_SYNC_REPLY = Upsert(("source_table", "target_table"), latest_sync_reply, _newest_replies)
+
+
 def scan_inventory(describe_rows: DataFrame, describe_errors: DataFrame) -> DataFrame:
     """Scan inventory per (scan_id, full_name) from describe lines and describe errors.
 

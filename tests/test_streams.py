@@ -40,3 +40,34 @@ def test_latest_status_ignores_arrival_order(spark, base, scratch_dir):
     out = streams.run_to_sink(streams.latest_status_state(streams.read_stream(spark, src + "/*", "migration_log")),
                               os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck"), is_path=True)
     assert _rows(out) == _rows(audit.latest_status(log))
+
+
+def test_upserts_go_on_after_a_restart_and_touch_few_buckets(spark, base, scratch_dir):
+    log = read_table(spark, base, "migration_log")
+    src, target, checkpoint = (os.path.join(scratch_dir, name) for name in ("src", "state", "checkpoint"))
+    one = log.groupBy("source_table").count().orderBy("count", "source_table").first()[0]
+    late = F.col("source_table") == one
+    log.where(~late).coalesce(1).write.parquet(os.path.join(src, "wave=1"))
+
+    def run(job):
+        rows = streams.read_stream(spark, src + "/*", "migration_log")
+        return streams.run_upserts(rows, job, target, checkpoint)
+
+    assert _rows(run(streams.LATEST_STATUS)) == _rows(audit.latest_status(log.where(~late)))
+    log.where(late).coalesce(1).write.parquet(os.path.join(src, "wave=2"))
+    assert _rows(run(streams.LATEST_STATUS)) == _rows(audit.latest_status(log))
+    versions = sorted(name for name in os.listdir(target) if name.startswith("version="))
+    buckets = [sum(name.startswith("bucket=") for name in os.listdir(os.path.join(target, v))) for v in versions]
+    assert len(versions) == 2 and buckets[0] > 10 and buckets[1] == 1
+    assert _rows(run(streams.LATEST_STATUS)) == _rows(audit.latest_status(log))  # nothing new
+
+
+def test_a_micro_batch_done_again_counts_once(spark, base, scratch_dir):
+    log = read_table(spark, base, "migration_log")
+    src, target = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "state")
+    log.where("batch_id % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "wave=1"))
+    log.where("batch_id % 2 = 1").coalesce(1).write.parquet(os.path.join(src, "wave=2"))
+    for attempt in ("a", "b"):  # the second one has lost the first one's checkpoint and does both batches again
+        rows = streams.read_stream(spark, src + "/*", "migration_log")
+        found = streams.run_upserts(rows, streams.DAILY_COUNTS, target, os.path.join(scratch_dir, attempt))
+        assert _rows(found) == _rows(streams.daily_throughput(log))
