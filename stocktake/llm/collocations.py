@@ -11,6 +11,7 @@ frequent one, never the reverse, and the tries count exactly.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -47,7 +48,7 @@ BURST_ENTRIES = 1 << 14
 RUN_ROWS = 1 << 16
 # Hashes that a task adds up at a time, and the part of each that tells phrases of one range apart.
 HASHES = 1 << 22
-KEY_BITS = 26
+KEY_BITS = 24
 # The filter of frequent phrases takes 16 MB at most.  Beyond some ten million of them it lets more of the rare
 # ones through, which are then counted for nothing; results stay the same.
 MOST_SLOTS = 1 << 21
@@ -203,7 +204,7 @@ class TaskHashes:
             self.waiting.append(phrase_keys(texts.phrase_hashes(length)[texts.phrase_starts(length)], self.range_bits))
 
     def runs(self, last: bool = False) -> Iterator[pa.RecordBatch]:
-        """Runs of (range, steps, counts), with the four bytes of each step apart, as the upper ones are mostly zero."""
+        """Runs of (range, keys); see ``_packed``."""
         if not last and sum(map(len, self.waiting)) < HASHES:
             return
         keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.waiting]), return_counts=True)
@@ -217,8 +218,19 @@ class TaskHashes:
         ends = [*firsts[1:].tolist(), len(keys)]
         spans = list(zip(firsts.tolist(), ends, strict=True)) if len(keys) else []
         yield pa.RecordBatch.from_arrays(
-            [pa.array(own), pa.array([steps[at:to].view(np.uint8).reshape(-1, 4).T.tobytes() for at, to in spans], pa.binary()),
-             pa.array([counts[at:to].tobytes() for at, to in spans], pa.binary())], ["range", "steps", "counts"])
+            [pa.array(own), pa.array([_packed(steps[at:to], counts[at:to]) for at, to in spans], pa.binary())], ["range", "keys"])
+
+
+def _packed(steps: np.ndarray, counts: np.ndarray) -> bytes:
+    """Steps from key to key and the counts, compressed byte by byte of all steps, as the upper ones are mostly zero."""
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packer.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes() + counts.tobytes()) + packer.flush()
+
+
+def _unpacked(run: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of a run."""
+    columns = np.frombuffer(zlib.decompress(run), np.uint8).reshape(5, -1)
+    return np.cumsum(columns[:4].T.copy().view(np.uint32)[:, 0], dtype=np.uint32), columns[4]
 
 
 def phrase_keys(hashes: np.ndarray, range_bits: int) -> np.ndarray:
@@ -228,10 +240,9 @@ def phrase_keys(hashes: np.ndarray, range_bits: int) -> np.ndarray:
 
 def _frequent_keys(runs: pd.DataFrame) -> pd.DataFrame:
     """The keys of one range that occur often enough."""
-    keys = [np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0], dtype=np.uint32)
-            for steps in runs["steps"]]
-    keys, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(inverse, np.frombuffer(b"".join(runs["counts"]), np.uint8))
+    keys, counts = map(np.concatenate, zip(*map(_unpacked, runs["keys"]), strict=True))
+    keys, inverse = np.unique(keys, return_inverse=True)
+    counts = np.bincount(inverse, counts)
     found = keys[counts >= LEAST_COUNT].astype(np.int64)
     return pd.DataFrame({"key": (int(runs["range"].iloc[0]) << KEY_BITS) + found})
 
@@ -270,7 +281,7 @@ def phrase_filter(texts: DataFrame) -> PhraseFilter:
                 yield from hashes.runs()
         yield from hashes.runs(last=True)
 
-    keys = cut_lineage(texts.mapInArrow(collect, "range long, steps binary, counts binary")
+    keys = cut_lineage(texts.mapInArrow(collect, "range long, keys binary")
                        .groupBy("range").applyInPandas(_frequent_keys, "key long"))
     slots = 1 << int(np.clip(keys.count() // 4, 1 << 10, MOST_SLOTS) - 1).bit_length()
 
