@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocktake.llm.text_arrays import Words, mix, share, slices, words
+from stocktake.llm.text_arrays import SHARES, Words, mix, share, slices, words
 from stocktake.session import cut_lineage
 
 MOST_WORDS = 3
@@ -46,6 +46,7 @@ MOST_TRIE_WORDS = (1 << WORD_BITS) - 3 * CHUNK
 MOST_ENTRIES = 1_000_000
 BURST_ENTRIES = 1 << 14
 RUN_ROWS = 1 << 16
+BRANCH_BITS = 24
 # Hashes that a task adds up at a time, and the part of each that tells phrases of one range apart.
 HASHES = 1 << 22
 KEY_BITS = 24
@@ -184,8 +185,10 @@ class TaskCounts:
         length = self.trie.length
         for phrases, counts in self.trie.spill(0 if full else MOST_ENTRIES // 2):
             own = [phrases >> (WORD_BITS * place) & ((1 << WORD_BITS) - 1) for place in reversed(range(length))]
+            # Runs meet by first word; a frequent one has its phrases dealt to several tasks by their last word.
+            branches = mix(hashes[own[0]] + hashes[own[-1]] % np.uint64(SHARES)) >> np.uint64(64 - BRANCH_BITS)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[own[0]].view(np.int64)), languages.take(pa.array(own[0])),
+                [pa.array(branches.astype(np.int32)), languages.take(pa.array(own[0])),
                  pc.binary_join_element_wise(*(spelled.take(pa.array(word)) for word in own), " "), pa.array(counts)],
                 ["branch", "lang", "phrase", "count"])
         if full:
@@ -316,13 +319,11 @@ def count_phrases(texts: DataFrame, likely: PhraseFilter) -> DataFrame:
         for own in counts:
             yield from own.runs(last=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([0] * len(totals), pa.int64()), pa.array(list(totals), pa.string()), pa.array([""] * len(totals), pa.string()),
+            [pa.array([0] * len(totals), pa.int32()), pa.array(list(totals), pa.string()), pa.array([""] * len(totals), pa.string()),
              pa.array(list(totals.values()), pa.int64())], ["branch", "lang", "phrase", "count"])
 
-    # Runs meet by first word; a frequent one has its phrases dealt to several tasks.
-    runs = texts.mapInArrow(count, "branch long, lang string, phrase string, count long")
-    return (runs.withColumn("share", share("phrase")).repartition("branch", "share")
-            .groupBy("branch", "share", "lang", "phrase").agg(F.sum("count").alias("count")).select("lang", "phrase", "count"))
+    runs = texts.mapInArrow(count, "branch int, lang string, phrase string, count long")
+    return (runs.repartition("branch").groupBy("branch", "lang", "phrase").agg(F.sum("count").alias("count")).select("lang", "phrase", "count"))
 
 
 def _joined(spelled: Column, start: Column | int, length: Column | int) -> Column:
@@ -340,7 +341,8 @@ def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     asked = parts.select("lang", "part", "share").distinct().join(
         counts.select("lang", F.col("phrase").alias("part"), "count"), ["lang", "part"])
     whole = "decimal(15,0)"
-    by_cut = (parts.join(asked, ["lang", "part", "share"]).groupBy("lang", "phrase", "a", "cut")
+    # Dealt by phrase once, for both groupings.
+    by_cut = (parts.join(asked, ["lang", "part", "share"]).repartition("lang", "phrase").groupBy("lang", "phrase", "a", "cut")
               .agg(F.max(F.when(F.col("left"), F.col("count"))).alias("l"), F.max(F.when(~F.col("left"), F.col("count"))).alias("r"))
               .withColumn("score", F.expr(f"(cast(1000000 as decimal(7,0)) * cast(a as {whole}) * cast(a as {whole}))"
                                           f" div (cast(l as {whole}) * cast(r as {whole}))")))
