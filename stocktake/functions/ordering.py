@@ -17,6 +17,17 @@ def latest(*order_then_payload: str) -> Column:
     return F.max(F.struct(*order_then_payload))
 
 
+def join_in_blocks(rows: DataFrame, per_key: DataFrame, key: str, order_col: str, block_size: int = 4096) -> DataFrame:
+    """``rows`` joined by ``key`` with ``per_key``, which has one row for each key.
+
+    A frequent key has its rows dealt to many tasks by blocks of ``order_col``,
+    and only its list of blocks meets in one.  Rows without a key or an order
+    value are left out.
+    """
+    dealt = rows.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)))
+    return dealt.join(dealt.select(key, "_blk").distinct().join(per_key, key), [key, "_blk"]).drop("_blk")
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                       group_cols: tuple = (), block_size: int = 4096) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows of the same group with a smaller ``order_col``.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.ordering import latest, prefix_max_before, previous_in_group
+from stocktake.functions.ordering import join_in_blocks, latest, prefix_max_before, previous_in_group
 from stocktake.sources.schemas import LOG_COLUMNS
 
 SUCCEEDED = ("SUCCESS", "DRY_RUN_SUCCESS", "ALREADY_SYNCED")
@@ -139,7 +139,7 @@ def attempts_until_success(log: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("batch_id", "success_time")).alias("f"))
              .select("source_table", F.col("f.batch_id").alias("first_success_batch"),
                      F.col("f.success_time").alias("first_success_time")))
-    before = (tb.join(first, "source_table")
+    before = (join_in_blocks(tb, first, "source_table", "batch_id")
               .where(F.col("batch_id") < F.col("first_success_batch"))
               .groupBy("source_table")
               .agg(F.sum("errors").alias("failures_before"), F.count(F.lit(1)).alias("batches_before")))
@@ -173,7 +173,7 @@ def dry_run_then_failed(log: DataFrame) -> DataFrame:
         F.min(F.when(st == "ERROR", F.col("description"))).alias("error_description"))
     last_dry = (tb.where("any_dry").groupBy("source_table")
                 .agg(F.max("batch_id").alias("dry_batch_id")))
-    j = tb.join(last_dry, "source_table")
+    j = join_in_blocks(tb, last_dry, "source_table", "batch_id")
     later_fail = F.when((F.col("batch_id") > F.col("dry_batch_id")) & F.col("real_error"),
                         F.struct("batch_id", "error_description"))
     agg = j.groupBy("source_table", "dry_batch_id").agg(
@@ -247,7 +247,7 @@ def status_regressions(log: DataFrame) -> DataFrame:
     successes = (real_runs(log).where(F.col("status") == "SUCCESS")
                  .select("source_table", F.col("batch_id").alias("ok_batch")).distinct())
     failed = last.where(F.col("status") == "ERROR")
-    prior = (successes.join(failed.select("source_table", "batch_id"), "source_table")
+    prior = (join_in_blocks(successes, failed.select("source_table", "batch_id"), "source_table", "ok_batch")
              .where(F.col("ok_batch") < F.col("batch_id"))
              .groupBy("source_table").agg(F.max("ok_batch").alias("last_success_batch")))
     return (failed.join(prior, "source_table")

@@ -36,3 +36,21 @@ def test_findings(spark, rare, job, sql):
     found = job(spark, rare)
     assert not found.isEmpty()
     assert_same(found, duck(rare), sql)
+
+
+def test_clone_volume(spark):
+    managed = {"table_type": "MANAGED", "table_provider": "delta"}
+    inventory = h.inventory(spark, [
+        {**managed, "source_table": "one", "table_location": "s3://b/one"},
+        {**managed, "source_table": "ONE ", "table_location": "s3://b/one", "target_catalog": " Main"},
+        {**managed, "source_table": "two", "table_location": "s3://b/two", "table_provider": "DELTA"},
+        {**managed, "source_table": "three", "table_location": "s3://b/three", "target_catalog": None},
+        {**managed, "source_table": "mounted", "table_location": "dbfs:/mnt/one"},
+        {**managed, "source_table": "other", "table_location": "s3://b/other", "table_provider": "parquet"}])
+    files = spark.createDataFrame(
+        [(place, f"{place}/{name}", size, h.T0) for place, name, size in [
+            ("s3://b/one", "a", 10), ("s3://b/one", "b", 20), ("s3://b/one", "_delta_log/0.json", 5), ("s3://b/three", "a", 7),
+            ("dbfs:/mnt/one", "a", 100), ("s3://b/other", "a", 1000)]],
+        "location string, file_path string, size_bytes long, modified_at timestamp_ntz")
+    found = storage.clone_volume_by_catalog(inventory, files).select("target_catalog", "tables", "bytes", "empty")
+    assert {tuple(row) for row in found.collect()} == {("main", 2, 30, 1), (None, 1, 7, 0)}
