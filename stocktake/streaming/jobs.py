@@ -21,10 +21,16 @@ from stocktake.session import cut_lineage
 from stocktake.sources.schemas import TABLES
 
 
-def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder or a file pattern) with the table's schema."""
-    return (spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a folder or a file pattern) with the table's schema.
+
+    Each micro-batch rewrites state, so it takes files up to a size, however
+    many they are; ``max_files_per_trigger`` sets their number instead.
+    """
+    limit = (("maxBytesPerTrigger", max_bytes_per_trigger) if max_files_per_trigger is None
+             else ("maxFilesPerTrigger", max_files_per_trigger))
+    return spark.readStream.schema(TABLES[table]).option(*limit).parquet(path)
 
 
 def overwrite_sink(target: str, is_path: bool):

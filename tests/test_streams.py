@@ -1,5 +1,6 @@
 """Streaming jobs resume from their checkpoint without losing or double-counting rows."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from stocktake.operators import audit
 from stocktake.sources.tables import read_table
 from stocktake.streaming import jobs as streams
+from tests.helpers import T0, log
 
 
 def _rows(df):
@@ -71,3 +73,23 @@ def test_a_micro_batch_done_again_counts_once(spark, base, scratch_dir):
         rows = streams.read_stream(spark, src + "/*", "migration_log")
         found = streams.run_upserts(rows, streams.DAILY_COUNTS, target, os.path.join(scratch_dir, attempt))
         assert _rows(found) == _rows(streams.daily_throughput(log))
+
+
+def _in_one_micro_batch(spark, folder, rows, table, job):
+    """The state that ``job`` makes of ``rows``, which arrive in many small files at once."""
+    src, target = os.path.join(folder, "src"), os.path.join(folder, "state")
+    rows.repartition(6, rows.columns[0], rows.columns[-1]).write.parquet(src)
+    assert sum(name.endswith(".parquet") for name in os.listdir(src)) > 1
+    found = streams.run_upserts(streams.read_stream(spark, src, table), job, target, os.path.join(folder, "ck"))
+    assert [name for name in os.listdir(target) if name.startswith("version=")] == ["version=0"]
+    return _rows(found)
+
+
+def _attempts(spark):
+    return log(spark, [{"source_table": f"a.b.t{n % 5}", "batch_id": n, "status": "ERROR" if n % 3 else "SUCCESS",
+                        "execution_time": T0 + dt.timedelta(hours=7 * n)} for n in range(12)])
+
+
+def test_latest_status_takes_small_files_together(spark, scratch_dir):
+    rows = _attempts(spark)
+    assert _in_one_micro_batch(spark, scratch_dir, rows, "migration_log", streams.LATEST_STATUS) == _rows(audit.latest_status(rows))
