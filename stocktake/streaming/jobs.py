@@ -169,38 +169,70 @@ DAILY_COUNTS = Upsert(("day",), daily_throughput, _summed(("day",), "attempts",
 LATEST_SYNC_REPLY = Upsert(("source_table", "target_table"), latest_sync_reply, _newest_replies)
 
 
-def scan_inventory(describe_rows: DataFrame, describe_errors: DataFrame) -> DataFrame:
-    """Scan inventory per (scan_id, full_name) from describe lines and describe errors.
+SCAN_KEYS = ("scan_id", "full_name")
 
-    Both inputs are brought to one shape and aggregated together, so an
-    object's describe lines win over its errors whatever arrives first.
-    """
+
+def scan_lines(describe_rows: DataFrame, describe_errors: DataFrame) -> DataFrame:
+    """Describe lines and describe errors in one shape, to be aggregated together."""
     null_s, null_i, null_t = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("timestamp_ntz")
-    lines = describe_rows.select("scan_id", "full_name", "pos", "col_name", "data_type",
+    lines = describe_rows.select(*SCAN_KEYS, "pos", "col_name", "data_type",
                                  null_t.alias("failed_at"), null_s.alias("error"))
-    errors = describe_errors.select("scan_id", "full_name", null_i.alias("pos"), null_s.alias("col_name"),
+    errors = describe_errors.select(*SCAN_KEYS, null_i.alias("pos"), null_s.alias("col_name"),
                                     null_s.alias("data_type"), "failed_at", "error")
-    both = lines.unionByName(errors)
-    aggs = [F.min(F.when(F.col("col_name") == MARKER, F.col("pos"))).alias("_marker"),
-            F.max(F.col("pos").isNotNull()).alias("_described"),
-            F.max(F.when(F.col("error").isNotNull(), F.struct("failed_at", "error"))).alias("_err")]
+    return lines.unionByName(errors)
+
+
+def scan_state(lines: DataFrame) -> DataFrame:
+    """What is known of each object of a scan: its marker line, the last line of each key and its last error."""
+    aggs = [F.min(F.when(F.col("col_name") == MARKER, F.col("pos"))).alias("marker"),
+            F.max(F.col("pos").isNotNull()).alias("described"),
+            F.max(F.when(F.col("error").isNotNull(), F.struct("failed_at", "error"))).alias("failure")]
     for key, out in KEYS:
-        aggs.append(F.max(F.when(F.col("col_name") == key, F.struct("pos", "data_type"))).alias("_" + out))
-    g = both.groupBy("scan_id", "full_name").agg(*aggs)
-    described = F.coalesce(F.col("_described"), F.lit(False))
+        aggs.append(F.max(F.when(F.col("col_name") == key, F.struct("pos", "data_type"))).alias(out))
+    return lines.groupBy(*SCAN_KEYS).agg(*aggs)
+
+
+def _joined_scan_states(states: DataFrame) -> DataFrame:
+    greatest = ("described", "failure", *(out for _, out in KEYS))
+    return states.groupBy(*SCAN_KEYS).agg(F.min("marker").alias("marker"), *(F.max(name).alias(name) for name in greatest))
+
+
+def described_objects(state: DataFrame) -> DataFrame:
+    """The scan inventory that a ``scan_state`` amounts to."""
+    described = F.coalesce(F.col("described"), F.lit(False))
     blank = F.lit("")
     cols = []
     for _, out in KEYS:
-        k = F.col("_" + out)
-        ok = F.col("_marker").isNotNull() & (k.getField("pos") > F.col("_marker"))
+        k = F.col(out)
+        ok = F.col("marker").isNotNull() & (k.getField("pos") > F.col("marker"))
         value = F.when(ok, F.coalesce(k.getField("data_type"), blank)).otherwise(blank)
-        if out == "table_name":
-            value = F.when(described, value).otherwise(F.col("full_name"))
-        else:
-            value = F.when(described, value).otherwise(blank)
-        cols.append(value.alias(out))
-    error = F.when(described, blank).otherwise(F.col("_err").getField("error"))
-    return g.select("scan_id", "full_name", *cols, error.alias("error"))
+        cols.append(F.when(described, value).otherwise(F.col("full_name") if out == "table_name" else blank).alias(out))
+    error = F.when(described, blank).otherwise(F.col("failure").getField("error"))
+    return state.select(*SCAN_KEYS, *cols, error.alias("error"))
+
+
+def scan_inventory(describe_rows: DataFrame, describe_errors: DataFrame) -> DataFrame:
+    """Scan inventory per (scan_id, full_name) from describe lines and describe errors.
+
+    Both inputs are brought to one shape and aggregated together, so an
+    object's describe lines win over its errors whatever arrives first.
+    """
+    return described_objects(scan_state(scan_lines(describe_rows, describe_errors)))
+
+
+SCAN_STATE = Upsert(SCAN_KEYS, scan_state, _joined_scan_states)
+
+
+def run_scan_inventory(describe_rows: DataFrame, describe_errors: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Take in what has arrived of both streams and write the scan inventory to the folder ``target``.
+
+    The state of unfinished objects is kept below ``checkpoint``; a micro-batch
+    rewrites those of its buckets that it touches, and the inventory is written
+    once, at the end.
+    """
+    state = run_upserts(scan_lines(describe_rows, describe_errors), SCAN_STATE, checkpoint + "/objects", checkpoint + "/stream")
+    described_objects(state).write.mode("overwrite").parquet(target)
+    return describe_rows.sparkSession.read.parquet(target)
 
 
 BATCH_STATUS_COUNTS_SQL = "SELECT batch_id, status, count(*) AS rows FROM migration_log GROUP BY 1, 2"

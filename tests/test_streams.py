@@ -6,9 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from stocktake.operators import audit
+from stocktake.sources.schemas import DESCRIBE_ERRORS
 from stocktake.sources.tables import read_table
 from stocktake.streaming import jobs as streams
-from tests.helpers import T0, log
+from tests.helpers import T0, describe, log
 
 
 def _rows(df):
@@ -93,3 +94,28 @@ def _attempts(spark):
 def test_latest_status_takes_small_files_together(spark, scratch_dir):
     rows = _attempts(spark)
     assert _in_one_micro_batch(spark, scratch_dir, rows, "migration_log", streams.LATEST_STATUS) == _rows(audit.latest_status(rows))
+
+
+def test_scan_inventory_goes_on_and_touches_few_buckets(spark, scratch_dir):
+    """Lines of one object arrive in two runs, the later ones first, and its error before them."""
+    lines = [("id", "int"), ("Table", "a column"), ("# Detailed Table Information", ""), ("Table", "t"), ("Type", "VIEW")]
+    whole = describe(spark, "c.d.t", lines)
+    for name in ("c.d.a", "c.d.b", "c.d.c"):
+        whole = whole.unionAll(describe(spark, name, lines))
+    errors = spark.createDataFrame([(1, "c.d.t", "late", T0), (1, "c.d.gone", "no such table", T0)], DESCRIBE_ERRORS)
+    src, failed, target, checkpoint = (os.path.join(scratch_dir, name) for name in ("src", "failed", "out", "ck"))
+    errors.write.parquet(failed)
+
+    def run():
+        return streams.run_scan_inventory(streams.read_stream(spark, src + "/*", "describe_rows"),
+                                          streams.read_stream(spark, failed, "describe_errors"), target, checkpoint)
+
+    first = (F.col("full_name") != "c.d.t") | (F.col("pos") > 3)
+    whole.where(first).write.parquet(src + "/wave=1")
+    assert _rows(run()) == _rows(streams.scan_inventory(whole.where(first), errors))
+    whole.where(~first).write.parquet(src + "/wave=2")
+    assert _rows(run()) == _rows(streams.scan_inventory(whole, errors))
+    state = os.path.join(checkpoint, "objects")
+    buckets = [sum(name.startswith("bucket=") for name in os.listdir(os.path.join(state, v)))
+               for v in sorted(os.listdir(state)) if v.startswith("version=")]
+    assert len(buckets) == 2 and buckets[0] > 1 and buckets[1] == 1
