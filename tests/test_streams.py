@@ -96,6 +96,12 @@ def test_latest_status_takes_small_files_together(spark, scratch_dir):
     assert _in_one_micro_batch(spark, scratch_dir, rows, "migration_log", streams.LATEST_STATUS) == _rows(audit.latest_status(rows))
 
 
+def test_batch_status_counts_take_small_files_together(spark, scratch_dir):
+    rows = _attempts(spark)
+    found = _in_one_micro_batch(spark, scratch_dir, rows, "migration_log", streams.BATCH_STATUS_COUNTS)
+    assert found == _rows(streams.batch_status_counts(rows))
+
+
 def test_scan_inventory_goes_on_and_touches_few_buckets(spark, scratch_dir):
     """Lines of one object arrive in two runs, the later ones first, and its error before them."""
     lines = [("id", "int"), ("Table", "a column"), ("# Detailed Table Information", ""), ("Table", "t"), ("Type", "VIEW")]
