@@ -9,7 +9,7 @@ from stocktake.operators import audit
 from stocktake.sources.schemas import DESCRIBE_ERRORS
 from stocktake.sources.tables import read_table
 from stocktake.streaming import jobs as streams
-from tests.helpers import T0, describe, log
+from tests.helpers import T0, describe, log, replies
 
 
 def _rows(df):
@@ -102,6 +102,12 @@ def test_batch_status_counts_take_small_files_together(spark, scratch_dir):
     assert found == _rows(streams.batch_status_counts(rows))
 
 
+def test_latest_sync_reply_takes_small_files_together(spark, scratch_dir):
+    rows = replies(spark, [(f"a.b.t{n % 5}", "m.b.t", "SUCCESS", None, T0 + dt.timedelta(hours=n)) for n in range(12)])
+    found = _in_one_micro_batch(spark, scratch_dir, rows, "sync_results", streams.LATEST_SYNC_REPLY)
+    assert found == _rows(streams.latest_sync_reply(rows))
+
+
 def test_scan_inventory_goes_on_and_touches_few_buckets(spark, scratch_dir):
     """Lines of one object arrive in two runs, the later ones first, and its error before them."""
     lines = [("id", "int"), ("Table", "a column"), ("# Detailed Table Information", ""), ("Table", "t"), ("Type", "VIEW")]
