@@ -108,6 +108,12 @@ def test_latest_sync_reply_takes_small_files_together(spark, scratch_dir):
     assert found == _rows(streams.latest_sync_reply(rows))
 
 
+def test_daily_throughput_takes_small_files_together(spark, scratch_dir):
+    rows = _attempts(spark)
+    found = _in_one_micro_batch(spark, scratch_dir, rows, "migration_log", streams.DAILY_COUNTS)
+    assert found == _rows(streams.daily_throughput(rows))
+
+
 def test_scan_inventory_goes_on_and_touches_few_buckets(spark, scratch_dir):
     """Lines of one object arrive in two runs, the later ones first, and its error before them."""
     lines = [("id", "int"), ("Table", "a column"), ("# Detailed Table Information", ""), ("Table", "t"), ("Type", "VIEW")]
