@@ -53,6 +53,25 @@ def test_clone_copies_rows_types_partitioning_and_properties(spark, db):
     assert _rows(again) == _rows(spark.table(src))
 
 
+def test_clone_copies_files_of_partitions_as_they_are(spark, db, scratch_dir):
+    """Files keep their names; values that paths spell otherwise and partitions elsewhere are copied by rows."""
+    def names(table):
+        return sorted(os.path.basename(path) for path in spark.table(table).inputFiles())
+
+    spark.range(40).selectExpr("id", "id % 7 AS p").repartition(3).write.partitionBy("p").saveAsTable(f"{db}.log")
+    assert _rows(clone_table(spark, f"{db}.log", f"{db}.copy")) == _rows(spark.table(f"{db}.log"))
+    assert names(f"{db}.copy") == names(f"{db}.log")
+    spark.sql(f"INSERT INTO {db}.copy VALUES (99, 3), (100, NULL)")
+    assert spark.table(f"{db}.log").count() == 40 and spark.table(f"{db}.copy").where("p = 3").count() == 7
+    assert _rows(clone_table(spark, f"{db}.copy", f"{db}.log")) == _rows(spark.table(f"{db}.copy"))
+
+    spark.range(3).selectExpr("id", "concat('a b:%/', id) AS p").write.partitionBy("p").saveAsTable(f"{db}.odd")
+    spark.range(5, 9).write.parquet(f"{scratch_dir}/elsewhere")
+    spark.sql(f"ALTER TABLE {db}.odd ADD PARTITION (p = 'far') LOCATION '{scratch_dir}/elsewhere'")
+    assert spark.table(f"{db}.odd").count() == 7
+    assert _rows(clone_table(spark, f"{db}.odd", f"{db}.copy")) == _rows(spark.table(f"{db}.odd"))
+
+
 def test_clone_refuses_self_and_unreadable_source(spark, db):
     src = _odd_source(spark, db)
     clone_table(spark, src, f"{db}.copy")
