@@ -143,6 +143,35 @@ def test_compaction_reduces_files_and_keeps_rows(spark, db, base):
     assert not spark.catalog.tableExists(f"{table}__compaction")
 
 
+def _damaged_and_crowded(spark, db):
+    """Partition 0 has several small files, and the only file of partition 1 is made unreadable for the test."""
+    spark.range(40).selectExpr("id", "id % 2 AS p").repartition(4).write.format("parquet").partitionBy("p").saveAsTable(f"{db}.log")
+    compact_table(spark, f"{db}.log")
+    spark.range(9).selectExpr("id", "0L AS p").repartition(3).write.insertInto(f"{db}.log")
+    damaged = spark.table(f"{db}.log").where("p = 1").inputFiles()[0].removeprefix("file://")
+    os.remove(os.path.join(os.path.dirname(damaged), f".{os.path.basename(damaged)}.crc"))
+    with open(damaged, "w") as file:
+        file.write("not a Parquet file")
+    return f"{db}.log"
+
+
+def test_compaction_opens_only_partitions_that_it_rewrites(spark, db):
+    table = _damaged_and_crowded(spark, db)
+    out = compact_table(spark, table)
+    assert out.where("p = 0").count() == 29 and files_per_partition(spark, table) == {("0",): 1, ("1",): 1}
+
+
+def test_stored_files_are_found_wherever_partitions_lie(spark, db, scratch_dir):
+    rows = spark.createDataFrame([(1, "a/b=c %", 1), (2, None, 2), (3, "é", 3), (4, "far", 4)], "id int, p string, q int")
+    rows.coalesce(1).write.format("parquet").partitionBy("p", "q").saveAsTable(f"{db}.odd")
+    far = os.path.join(scratch_dir, "elsewhere")
+    spark.createDataFrame([(5,), (6,)], "id int").coalesce(1).write.parquet(far)
+    spark.sql(f"ALTER TABLE {db}.odd ADD PARTITION (p = 'moved', q = 5) LOCATION '{far}'")
+    files = tables.stored_files(spark, f"{db}.odd")
+    assert {(r.p, r.q) for r in files.collect()} == {("a/b=c %", 1), (None, 2), ("é", 3), ("far", 4), ("moved", 5)}
+    assert files.count() == 5 and files.where("bytes > 0").count() == 5
+
+
 def test_adopt_registers_files_in_place(spark, db, scratch_dir):
     loc = os.path.join(scratch_dir, "files")
     spark.range(10).withColumn("p", F.col("id") % 3).write.partitionBy("p").parquet(loc)
