@@ -161,6 +161,12 @@ def test_compaction_opens_only_partitions_that_it_rewrites(spark, db):
     assert out.where("p = 0").count() == 29 and files_per_partition(spark, table) == {("0",): 1, ("1",): 1}
 
 
+def test_compaction_effect_measures_files_without_opening_them(spark, db):
+    found = tables.compaction_effect(spark, _damaged_and_crowded(spark, db)).orderBy("p").collect()
+    assert [(r.p, r.files_before > 1, r.files_after) for r in found] == [(0, True, 1), (1, False, 1)]
+    assert found[1].bytes_before == found[1].bytes_after == len("not a Parquet file")
+
+
 def test_stored_files_are_found_wherever_partitions_lie(spark, db, scratch_dir):
     rows = spark.createDataFrame([(1, "a/b=c %", 1), (2, None, 2), (3, "é", 3), (4, "far", 4)], "id int, p string, q int")
     rows.coalesce(1).write.format("parquet").partitionBy("p", "q").saveAsTable(f"{db}.odd")
