@@ -143,6 +143,21 @@ def test_compaction_reduces_files_and_keeps_rows(spark, db, base):
     assert not spark.catalog.tableExists(f"{table}__compaction")
 
 
+def test_compaction_copies_small_partitions_into_shared_files(spark, db, monkeypatch):
+    spark.range(120).selectExpr("id", "nullif(id % 30, 7) AS p").repartition(2).write.format("parquet").partitionBy("p").saveAsTable(f"{db}.log")
+    before, copied, overwrite = _rows(spark.table(f"{db}.log")), [], tables._overwrite_partitions
+
+    def watched(session, copy, *args):
+        copied.append((_rows(session.table(copy)), len(session.table(copy).inputFiles())))
+        overwrite(session, copy, *args)
+
+    monkeypatch.setattr(tables, "_overwrite_partitions", watched)
+    out = compact_table(spark, f"{db}.log")
+    assert _rows(out) == before and set(files_per_partition(spark, f"{db}.log").values()) == {1}
+    (rows, files), = copied
+    assert set(rows) <= set(before) and files < 20
+
+
 def _damaged_and_crowded(spark, db):
     """Partition 0 has several small files, and the only file of partition 1 is made unreadable for the test."""
     spark.range(40).selectExpr("id", "id % 2 AS p").repartition(4).write.format("parquet").partitionBy("p").saveAsTable(f"{db}.log")
